@@ -8,7 +8,7 @@ whole-stage code generation; malformed input gives NULL under ANSI mode on or of
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # In SQL text a backslash must itself be escaped, so `\z` (end of input) is `\\z`.
@@ -147,6 +147,43 @@ def decode_uint256(col: str) -> Column:
     return F.expr(decode_uint256_sql(_sql_ref(col)))
 
 
+def with_uint256(df: DataFrame, raw: str, out: str) -> DataFrame:
+    """Add column ``out``: the exact amount of payload column ``raw`` (see :func:`decode_uint256_sql`).
+
+    The same arithmetic as the SQL form, laid out as a chain of small
+    projections (limbs, one carry per step) so each step is a separate,
+    compact piece of generated code and no subexpression is computed twice.
+    Helper columns are dropped again.
+    """
+    word = f"_{out}_w"
+    step = df.withColumn(word, F.expr(payload_word_sql(_sql_ref(raw))))
+    limbs = [f"_{out}_l{j}" for j in range(_IN_LIMBS)]
+    step = step.withColumns(
+        {
+            limbs[j]: F.expr(f"CAST(conv(substring(`{word}`, {1 + 8 * (_IN_LIMBS - 1 - j)}, 8), 16, 10) AS BIGINT)")
+            for j in range(_IN_LIMBS)
+        }
+    )
+    sums: list[list[str]] = [[] for _ in range(_OUT_LIMBS)]
+    for j in range(_IN_LIMBS):
+        for i, digit in enumerate(_power_limbs(32 * j)):
+            if digit:
+                sums[i].append(f"`{limbs[j]}`" if digit == 1 else f"`{limbs[j]}` * {digit}")
+    carried = [f"_{out}_c{i}" for i in range(_OUT_LIMBS)]
+    for i in range(_OUT_LIMBS):
+        terms = list(sums[i]) or ["0"]
+        if i:
+            terms.append(f"`{carried[i - 1]}` div {_OUT_BASE}")
+        step = step.withColumn(carried[i], F.expr(" + ".join(terms)))
+    groups = ", ".join(
+        f"lpad(CAST(`{c}` % {_OUT_BASE} AS STRING), {_OUT_DIGITS}, '0')" for c in reversed(carried)
+    )
+    text = f"_{out}_t"
+    step = step.withColumn(text, F.expr(f"trim(LEADING '0' FROM concat({groups}))"))
+    step = step.withColumn(out, F.when(F.col(text) == "", F.lit("0")).otherwise(F.col(text)))
+    return step.drop(word, *limbs, *carried, text)
+
+
 def has_payload_word(col: str) -> Column:
     """Column: true when the payload holds a whole well-formed 32-byte word (the amount decodes)."""
     return F.expr(f"({payload_word_sql(_sql_ref(col))}) IS NOT NULL")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.constants import TRANSFER_SIGNATURE
-from ledgerflow.functions.hexcodec import decode_uint256, has_payload_word, topic_address
+from ledgerflow.functions.hexcodec import has_payload_word, topic_address, with_uint256
 
 
 def decode_transfers(
@@ -26,19 +26,23 @@ def decode_transfers(
     src = events
     if signature is not None:
         src = src.where(F.lower(F.col("event_signature")) == signature.lower())
-    return src.select(
+    cols = [*keep, *[c for c in ("topics", "raw_data") if c not in keep]]
+    decoded = with_uint256(src.select(*cols), "raw_data", "amount")
+    return decoded.select(
         *keep,
         topic_address("topics", 2).alias("from_address"),
         topic_address("topics", 3).alias("to_address"),
-        decode_uint256("raw_data").alias("amount"),
+        "amount",
     )
 
 
 def decode_amounts(events: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """Exact amount of every log's payload, with a DECIMAL(38,0) copy where it fits."""
-    return events.select(*keep, decode_uint256("raw_data").alias("amount")).withColumn(
-        "amount_decimal",
-        F.when(F.length("amount") <= 38, F.col("amount").cast("decimal(38,0)")),
+    decoded = with_uint256(events.select(*keep, "raw_data"), "raw_data", "amount")
+    return decoded.select(
+        *keep,
+        "amount",
+        F.when(F.length("amount") <= 38, F.col("amount").cast("decimal(38,0)")).alias("amount_decimal"),
     )
 
 
@@ -56,7 +60,8 @@ def transfers(events: DataFrame) -> DataFrame:
         & (F.length(F.split_part(F.col("topics"), F.lit(","), F.lit(3))) >= 42)
         & has_payload_word("raw_data")
     )
-    return kept.select(
+    decoded = with_uint256(kept, "raw_data", "amount")
+    return decoded.select(
         "id",
         F.lower(F.col("contract_address")).alias("contract_address"),
         "block_number",
@@ -64,5 +69,5 @@ def transfers(events: DataFrame) -> DataFrame:
         "log_index",
         F.lower(topic_address("topics", 2)).alias("from_address"),
         F.lower(topic_address("topics", 3)).alias("to_address"),
-        decode_uint256("raw_data").alias("amount"),
+        "amount",
     )

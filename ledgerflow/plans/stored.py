@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.constants import TRANSFER_SIGNATURE, ZERO_ADDRESS
-from ledgerflow.functions.hexcodec import decode_uint256
+from ledgerflow.functions.hexcodec import has_payload_word, topic_address
 from ledgerflow.functions.sqlfuncs import register_decoders, register_staging_view
 from ledgerflow.operators import analytics as A
 from ledgerflow.operators import decode as D
@@ -119,18 +119,24 @@ def block_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfer-signature logs that decode badly or look odd, with the first issue found."""
+    """Transfer-signature logs that decode badly or look odd, with the first issue found.
+
+    Issues are read off the raw fields (the amount is NULL exactly when the
+    payload holds no whole word, and zero exactly when that word is all zeros),
+    so no amount is decoded to classify a row.
+    """
     raw = tables.raw_events(spark, data_dir).where(F.lower("event_signature") == TRANSFER_SIGNATURE)
-    dec = D.decode_transfers(raw, keep=("id", "contract_address", "raw_data"))
+    sender = topic_address("topics", 2)
+    recipient = topic_address("topics", 3)
     issue = (
-        F.when(F.col("amount").isNull(), "no_amount")
-        .when(F.col("from_address").isNull(), "no_sender")
-        .when(F.col("to_address").isNull(), "no_recipient")
-        .when(F.col("amount") == "0", "zero_amount")
-        .when(F.lower("from_address") == F.lower("to_address"), "self_transfer")
+        F.when(~has_payload_word("raw_data"), "no_amount")
+        .when(sender.isNull(), "no_sender")
+        .when(recipient.isNull(), "no_recipient")
+        .when(F.substring("raw_data", 3, 64).rlike("^0+$"), "zero_amount")
+        .when(F.lower(sender) == F.lower(recipient), "self_transfer")
         .when(F.length("raw_data") > 66, "extra_data")
     )
-    return dec.select("id", "contract_address", issue.alias("issue")).where(F.col("issue").isNotNull())
+    return raw.select("id", "contract_address", issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
 def watch_set(watched: DataFrame) -> DataFrame:
@@ -194,7 +200,8 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("event_signature").isNull() & (F.col("topics") == "")
     )
     payload = F.col("raw_data")
-    undecodable = payload.isNotNull() & ~payload.isin("", "0x") & decode_uint256("raw_data").isNull()
+    # The amount decodes exactly when the payload holds a whole word.
+    undecodable = payload.isNotNull() & ~payload.isin("", "0x") & ~has_payload_word("raw_data")
     counts = raw.agg(
         F.count_if(required).alias("null_required"),
         (F.count(F.lit(1)) - F.count_distinct("id")).alias("duplicate_id"),
@@ -255,8 +262,11 @@ OUTLIER_SCORE = 5.0
 
 def transfer_amount_outliers(spark: SparkSession, data_dir: str, threshold: float = OUTLIER_SCORE) -> DataFrame:
     """Transfers whose log10 amount lies more than ``threshold`` MADs from its contract's median."""
-    t = _transfers(spark, data_dir).where(F.col("amount") != "0")
-    x = t.select("id", "contract_address", F.log10(F.col("amount").cast("double")).alias("x"))
+    raw = tables.raw_events(spark, data_dir)
+    # Zero amounts have no logarithm; they are the payloads whose first word is all zeros.
+    t = D.transfers(raw.where(~F.substring("raw_data", 3, 64).rlike("^0+$")))
+    # Several passes read the log amounts; materialise them once in the checkpoint directory.
+    x = t.select("id", "contract_address", F.log10(F.col("amount").cast("double")).alias("x")).checkpoint()
     med = lower_median(x, ["contract_address"], "x", "m")
     dev = join_small(x, med, ["contract_address"]).withColumn("d", F.abs(F.col("x") - F.col("m")))
     mad = lower_median(dev, ["contract_address"], "d", "mad")
