@@ -12,9 +12,10 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.constants import LOG_FIELDS, LOG_KEY, RAW_EVENT_COLUMNS
+from ledgerflow.constants import LOG_FIELDS, LOG_KEY, RAW_EVENT_COLUMNS, TRANSFER_SIGNATURE, ZERO_WORD
 from ledgerflow.operators.decode import decode_transfers
 from ledgerflow.operators.dedupe import drop_stored_keys, earliest_per_key
+from ledgerflow.operators.filters import filter_by_watchlist, topic_predicate
 from ledgerflow.operators.normalize import STORED_FIELDS, normalize_logs, reject_reason
 from ledgerflow.operators.scan import max_before
 from ledgerflow.plans.store import LOAD_COUNTS_SCHEMA, LogStore, assign_ids, load_events, work_dir
@@ -239,3 +240,37 @@ def approx_distinct_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_columns(df: DataFrame) -> DataFrame:
     return df.select(*RAW_EVENT_COLUMNS)
+
+
+# ---------------------------------------------------------------- filters
+
+# Burns of any token: the transfer signature first, any sender, the zero address as recipient.
+BURN_FILTER = ([TRANSFER_SIGNATURE], None, [ZERO_WORD])
+
+
+def watched_contract_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages emitted by watched contracts (any case, any event); an empty list keeps all."""
+    norm = normalized_messages(tables.log_messages(spark, data_dir))
+    kept = filter_by_watchlist(norm, tables.watched_contracts(spark, data_dir))
+    return kept.select(*MESSAGE_ID, "contract_address", "event_signature")
+
+
+def topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages selected by a positional topic filter; here, the burns."""
+    parsed = parse_topic(tables.log_messages(spark, data_dir))
+    return parsed.where(topic_predicate(BURN_FILTER)).select(*MESSAGE_ID)
+
+
+def transfer_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer messages of watched contracts, matched case-insensitively, repeats kept."""
+    norm = normalized_messages(tables.log_messages(spark, data_dir)).where(
+        F.lower("event_signature") == TRANSFER_SIGNATURE
+    )
+    kept = filter_by_watchlist(norm, tables.watched_contracts(spark, data_dir))
+    return kept.select(*MESSAGE_ID, "contract_address", "transaction_hash", "log_index")
+
+
+def decode_message_texts(messages: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
+    """JSON log texts normalised and decoded as transfers, one row per message, no load rules."""
+    parsed = parse_log_text(messages.select(*keep, F.col(text).alias("payload")), "payload")
+    return decode_transfers(normalize_logs(parsed), keep=keep)
