@@ -277,3 +277,193 @@ def transfer_amount_outliers(spark: SparkSession, data_dir: str, threshold: floa
 
 def zero_address() -> str:
     return ZERO_ADDRESS
+
+
+# ---------------------------------------------------------------- reference SQL
+# The results above restated in DuckDB SQL over views named after the tables,
+# used by the tests as an independent statement of what each job returns.
+# Amounts are exact through DuckDB's arbitrary-precision BIGNUM: sixty-four hex
+# digits folded as acc * 16 + digit, where times 16 is written as sixteen additions.
+
+_SIXTEEN_TIMES = "+".join(["a"] * 16)
+AMOUNT_OF_RAW_DATA_SQL = (
+    "CASE WHEN raw_data IS NULL OR raw_data IN ('', '0x') THEN NULL "
+    "WHEN regexp_full_match(substr(raw_data, 3), '([0-9a-fA-F]{2}){32,}') THEN "
+    "list_reduce(list_transform(string_split(substr(raw_data, 3, 64), ''), "
+    f"lambda c: ('0x' || c)::int::bignum), lambda a, b: {_SIXTEEN_TIMES} + b)::varchar END"
+)
+SENDER_OF_TOPICS_SQL = "CASE WHEN length(split_part(topics, ',', 2)) >= 42 THEN '0x' || right(split_part(topics, ',', 2), 40) END"
+RECIPIENT_OF_TOPICS_SQL = "CASE WHEN length(split_part(topics, ',', 3)) >= 42 THEN '0x' || right(split_part(topics, ',', 3), 40) END"
+
+DECODE_TRANSFERS_SQL = f"""
+SELECT id, {SENDER_OF_TOPICS_SQL} AS from_address, {RECIPIENT_OF_TOPICS_SQL} AS to_address,
+       {AMOUNT_OF_RAW_DATA_SQL} AS amount
+FROM raw_events
+"""
+
+DECODE_AMOUNTS_SQL = f"""
+SELECT id, amount, CASE WHEN length(amount) <= 38 THEN amount::DECIMAL(38,0) END AS amount_decimal
+FROM (SELECT id, {AMOUNT_OF_RAW_DATA_SQL} AS amount FROM raw_events)
+"""
+
+TRANSFERS_SQL = f"""
+SELECT * FROM (
+  SELECT id, lower(contract_address) AS contract_address, block_number, transaction_hash, log_index,
+         lower({SENDER_OF_TOPICS_SQL}) AS from_address, lower({RECIPIENT_OF_TOPICS_SQL}) AS to_address,
+         {AMOUNT_OF_RAW_DATA_SQL} AS amount
+  FROM raw_events WHERE lower(event_signature) = '{TRANSFER_SIGNATURE}')
+WHERE from_address IS NOT NULL AND to_address IS NOT NULL AND amount IS NOT NULL
+"""
+
+_T = f"({TRANSFERS_SQL})"
+
+TOKEN_BALANCES_SQL = f"""
+SELECT contract_address, holder, sum(v)::varchar AS balance FROM (
+  SELECT contract_address, to_address AS holder, amount::bignum AS v FROM {_T}
+  UNION ALL
+  SELECT contract_address, from_address AS holder, -(amount::bignum) AS v FROM {_T})
+GROUP BY contract_address, holder
+"""
+
+TOKEN_SUPPLY_SQL = f"""
+SELECT contract_address, count(*) AS transfers,
+       coalesce(sum(amount::bignum) FILTER (WHERE from_address = '{ZERO_ADDRESS}'), 0::bignum)::varchar AS minted,
+       coalesce(sum(amount::bignum) FILTER (WHERE to_address = '{ZERO_ADDRESS}'), 0::bignum)::varchar AS burned,
+       (coalesce(sum(amount::bignum) FILTER (WHERE from_address = '{ZERO_ADDRESS}'), 0::bignum)
+        - coalesce(sum(amount::bignum) FILTER (WHERE to_address = '{ZERO_ADDRESS}'), 0::bignum))::varchar AS supply
+FROM {_T} GROUP BY contract_address
+"""
+
+CONTRACT_VOLUME_SQL = f"""
+SELECT contract_address, count(*) AS transfers, sum(amount::bignum)::varchar AS volume,
+       count(DISTINCT from_address) AS senders, count(DISTINCT to_address) AS receivers,
+       min(block_number) AS first_block, max(block_number) AS last_block
+FROM {_T} GROUP BY contract_address
+"""
+
+BLOCK_ACTIVITY_SQL = f"""
+SELECT r.block_number, r.logs, r.transactions, r.contracts, coalesce(t.transfers, 0) AS transfers
+FROM (SELECT block_number, count(*) AS logs, count(DISTINCT transaction_hash) AS transactions,
+             count(DISTINCT lower(contract_address)) AS contracts FROM raw_events GROUP BY block_number) r
+LEFT JOIN (SELECT block_number, count(*) AS transfers FROM {_T} GROUP BY block_number) t USING (block_number)
+"""
+
+TOP_SENDERS_SQL = f"""
+SELECT contract_address, rank::INT AS rank, sender, sent::varchar AS sent, transfers FROM (
+  SELECT contract_address, from_address AS sender, sum(amount::bignum) AS sent, count(*) AS transfers,
+         row_number() OVER (PARTITION BY contract_address ORDER BY sum(amount::bignum) DESC, from_address) AS rank
+  FROM {_T} GROUP BY contract_address, from_address)
+WHERE rank <= 10
+"""
+
+LARGEST_TRANSFERS_SQL = f"""
+SELECT contract_address, rank::INT AS rank, id, from_address, to_address, amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY contract_address ORDER BY amount::bignum DESC, id) AS rank FROM {_T})
+WHERE rank <= 5
+"""
+
+ADDRESS_ACTIVITY_SQL = f"""
+SELECT address, sum(is_sent) AS sent, sum(1 - is_sent) AS received,
+       count(DISTINCT other) FILTER (WHERE other <> address) AS counterparties,
+       count(DISTINCT contract_address) AS contracts, min(block_number) AS first_block, max(block_number) AS last_block
+FROM (SELECT from_address AS address, to_address AS other, 1 AS is_sent, contract_address, block_number FROM {_T}
+      UNION ALL
+      SELECT to_address, from_address, 0, contract_address, block_number FROM {_T})
+GROUP BY address
+"""
+
+TRANSACTION_LOG_COUNTS_SQL = f"""
+SELECT r.transaction_hash, r.logs, coalesce(t.transfers, 0) AS transfers, r.contracts, r.min_log_index,
+       r.max_log_index, r.block_number
+FROM (SELECT transaction_hash, count(*) AS logs, count(DISTINCT lower(contract_address)) AS contracts,
+             min(log_index) AS min_log_index, max(log_index) AS max_log_index, min(block_number) AS block_number
+      FROM raw_events GROUP BY transaction_hash) r
+LEFT JOIN (SELECT transaction_hash, count(*) AS transfers FROM {_T} GROUP BY transaction_hash) t USING (transaction_hash)
+"""
+
+COUNTERPARTY_PAIRS_SQL = f"""
+SELECT contract_address, from_address, to_address, count(*) AS transfers, sum(amount::bignum)::varchar AS total,
+       max(block_number) AS last_block
+FROM {_T} GROUP BY contract_address, from_address, to_address
+"""
+
+BLOCK_WINDOW_VOLUME_SQL = f"""
+SELECT contract_address, block_number - block_number % 300 AS window_start, count(*) AS transfers,
+       sum(amount::bignum)::varchar AS volume, count(DISTINCT from_address) AS senders
+FROM {_T} GROUP BY ALL
+"""
+
+BALANCE_HISTORY_SQL = f"""
+SELECT contract_address, holder, block_number,
+       (sum(v) OVER (PARTITION BY contract_address, holder ORDER BY block_number))::varchar AS balance
+FROM (SELECT contract_address, holder, block_number, sum(v) AS v FROM (
+        SELECT contract_address, to_address AS holder, block_number, amount::bignum AS v FROM {_T}
+        UNION ALL
+        SELECT contract_address, from_address, block_number, -(amount::bignum) FROM {_T})
+      GROUP BY ALL)
+"""
+
+TRANSFER_ANOMALIES_SQL = f"""
+SELECT id, contract_address, issue FROM (
+  SELECT id, contract_address,
+    CASE WHEN amount IS NULL THEN 'no_amount' WHEN from_address IS NULL THEN 'no_sender'
+         WHEN to_address IS NULL THEN 'no_recipient' WHEN amount = '0' THEN 'zero_amount'
+         WHEN lower(from_address) = lower(to_address) THEN 'self_transfer'
+         WHEN length(raw_data) > 66 THEN 'extra_data' END AS issue
+  FROM (SELECT id, contract_address, raw_data, {SENDER_OF_TOPICS_SQL} AS from_address,
+               {RECIPIENT_OF_TOPICS_SQL} AS to_address, {AMOUNT_OF_RAW_DATA_SQL} AS amount
+        FROM raw_events WHERE lower(event_signature) = '{TRANSFER_SIGNATURE}'))
+WHERE issue IS NOT NULL
+"""
+
+_WATCH = "(SELECT lower(contract_address) AS contract_address, min(label) AS label FROM watched_contracts WHERE contract_address IS NOT NULL GROUP BY 1)"
+
+WATCHED_TRANSFERS_SQL = f"""
+SELECT t.id, t.contract_address, w.label, t.block_number, t.from_address, t.to_address, t.amount
+FROM {_T} t JOIN {_WATCH} w USING (contract_address)
+"""
+
+WATCHLIST_COVERAGE_SQL = f"""
+SELECT w.contract_address, w.label, count(r.contract_address) AS logs,
+       count(*) FILTER (WHERE lower(r.event_signature) = '{TRANSFER_SIGNATURE}') AS transfers,
+       min(r.block_number) AS first_block, max(r.block_number) AS last_block
+FROM {_WATCH} w LEFT JOIN raw_events r ON lower(r.contract_address) = w.contract_address
+GROUP BY w.contract_address, w.label
+"""
+
+LOAD_BATCHES_SQL = """
+SELECT ingested_at, count(*) AS rows, min(id) AS min_id, max(id) AS max_id, min(block_number) AS min_block,
+       max(block_number) AS max_block, count(DISTINCT lower(contract_address)) AS contracts
+FROM raw_events GROUP BY ingested_at
+"""
+
+RAW_TABLE_AUDIT_SQL = """
+SELECT * FROM (VALUES
+ ('null_required', (SELECT count(*) FROM raw_events WHERE id IS NULL OR contract_address IS NULL OR block_number IS NULL
+                      OR transaction_hash IS NULL OR log_index IS NULL)),
+ ('duplicate_id', (SELECT count(*) - count(DISTINCT id) FROM raw_events)),
+ ('duplicate_key', (SELECT count(*) - count(DISTINCT (transaction_hash, log_index)) FROM raw_events)),
+ ('zero_block', (SELECT count(*) FROM raw_events WHERE block_number = 0)),
+ ('signature_mismatch', (SELECT count(*) FROM raw_events WHERE NOT (coalesce(event_signature = split_part(topics, ',', 1), false)
+                           OR (event_signature IS NULL AND topics = '')))),
+ ('undecodable_amount', (SELECT count(*) FROM raw_events WHERE raw_data NOT IN ('', '0x')
+                           AND NOT regexp_full_match(substr(raw_data, 3), '([0-9a-fA-F]{2}){32,}'))),
+ ('mixed_case_address', (SELECT count(*) FROM raw_events WHERE contract_address <> lower(contract_address)))
+) AS t("check", violations)
+"""
+
+STAGING_VIEW_SQL = f"""
+SELECT {SENDER_OF_TOPICS_SQL} AS from_address, {RECIPIENT_OF_TOPICS_SQL} AS to_address,
+       {AMOUNT_OF_RAW_DATA_SQL} AS amount
+FROM raw_events
+"""
+
+SQL_DECODERS_SQL = DECODE_TRANSFERS_SQL
+
+APPROX_HEAVY_SENDERS_SQL = f"""
+SELECT contract_address, sender, transfers_est FROM (
+  SELECT contract_address, from_address AS sender, count(*) AS transfers_est,
+         sum(count(*)) OVER (PARTITION BY contract_address) AS n
+  FROM {_T} GROUP BY contract_address, from_address)
+WHERE transfers_est >= 0.01 * n
+"""

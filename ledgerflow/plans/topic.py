@@ -274,3 +274,22 @@ def decode_message_texts(messages: DataFrame, text: str, keep: tuple[str, ...])
     """JSON log texts normalised and decoded as transfers, one row per message, no load rules."""
     parsed = parse_log_text(messages.select(*keep, F.col(text).alias("payload")), "payload")
     return decode_transfers(normalize_logs(parsed), keep=keep)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB restatements of the jobs above over a view named log_messages, used by the tests.
+
+TOPIC_THROUGHPUT_SQL = """
+SELECT "partition", to_timestamp(floor(epoch_us("timestamp") / 3600000000) * 3600) AS hour, count(*) AS messages,
+       sum(octet_length(value)) AS bytes, min("offset") AS min_offset, max("offset") AS max_offset
+FROM log_messages GROUP BY ALL
+"""
+
+LATE_MESSAGES_SQL = """
+SELECT "partition", "offset", "timestamp", lateness_us FROM (
+  SELECT "partition", "offset", "timestamp",
+         epoch_us(max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us("timestamp") AS lateness_us
+  FROM log_messages)
+WHERE lateness_us > 600000000
+"""
