@@ -34,11 +34,11 @@ def kth_smallest(
     target = cum.where((F.col("_cum") >= F.col("k")) & (F.col("_cum") - F.col("_n") < F.col("k"))).select(
         *g, "_bin", (F.col("k") - (F.col("_cum") - F.col("_n"))).alias("_rank_in_bin")
     )
-    in_bin = binned.join(target.select(*g, "_bin"), [*g, "_bin"], "left_semi").groupBy(*g, "_bin", value).agg(
-        F.count(F.lit(1)).alias("_vn")
-    )
+    in_bin = join_small(binned, target.select(*g, "_bin"), [*g, "_bin"], "left_semi").groupBy(
+        *g, "_bin", value
+    ).agg(F.count(F.lit(1)).alias("_vn"))
     within = Window.partitionBy(*g).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = in_bin.withColumn("_vcum", F.sum("_vn").over(within)).join(target, [*g, "_bin"])
+    ranked = join_small(in_bin.withColumn("_vcum", F.sum("_vn").over(within)), target, [*g, "_bin"])
     pick = ranked.where(
         (F.col("_vcum") >= F.col("_rank_in_bin")) & (F.col("_vcum") - F.col("_vn") < F.col("_rank_in_bin"))
     )

@@ -251,7 +251,8 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str, share: float = HEAV
         F.count(F.lit(1)).alias("transfers_est")
     )
     totals = t.groupBy("contract_address").agg(F.count(F.lit(1)).alias("_n"))
-    joined = per_sender.join(totals, "contract_address")
+    # One row per contract: broadcast when small, so a hot contract's senders are not shuffled to one task.
+    joined = join_small(per_sender, totals, ["contract_address"])
     return joined.where(F.col("transfers_est") >= F.lit(share) * F.col("_n")).select(
         "contract_address", "sender", "transfers_est"
     )

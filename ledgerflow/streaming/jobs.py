@@ -94,6 +94,21 @@ def run_ingest(spark: SparkSession, source: DataFrame, run: IngestRun) -> None:
     run_to_end(writer, run.checkpoint)
 
 
+def start_ingest(spark: SparkSession, source: DataFrame, run: IngestRun, every: str = "10 seconds"):
+    """Start the ingestion stream as a long-running query, one micro-batch per ``every``.
+
+    Returns the ``StreamingQuery``; it starts from the earliest offset the first
+    time and from its checkpoint after any stop or crash.
+    """
+    return (
+        source.writeStream.foreachBatch(ingest_handler(spark, run))
+        .outputMode("append")
+        .option("checkpointLocation", run.checkpoint)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def batch_counts_of(spark: SparkSession, run: IngestRun) -> DataFrame:
     return spark.read.schema("batch_id bigint, rows bigint").parquet(f"{run.counts_path}/*")
 
