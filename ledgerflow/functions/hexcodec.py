@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 # In SQL text a backslash must itself be escaped, so `\z` (end of input) is `\\z`.
 _HEX_QUANTITY_SQL = "'^0x0*[0-9a-fA-F]{1,16}\\\\z'"
-# After the two-character prefix: an even number, at least 64, of hex digits.
-_PAYLOAD_WORDS_SQL = "'^(?:[0-9a-fA-F]{2}){32,}\\\\z'"
 
 # Output base of the 256-bit conversion: eight decimal digits per output limb.
 _OUT_BASE = 10**8
@@ -64,7 +62,7 @@ def uint256_digits_sql(h: str, start: int = 1) -> str:
     ``i`` (base 10**8) collects each input limb times the matching base-10**8
     digit of its weight ``2**(32 j)``; every product is below 4.3e17 and every
     column sum below 3.5e18, so plain BIGINT arithmetic is exact. One carry pass
-    then yields ten 8-digit groups, which are concatenated and stripped of
+    then yields ten base-10**8 digits, paired into five 16-digit groups that are concatenated and stripped of
     leading zeros. A NULL ``h`` gives NULL. No part of the arithmetic sits in a
     conditional branch, so code generation evaluates each shared subexpression
     (limbs, partial carries) once.
@@ -88,7 +86,9 @@ def uint256_digits_sql(h: str, start: int = 1) -> str:
         carried.append(cur)
         prev = cur
     groups = [
-        f"lpad(CAST(({c}) % {_OUT_BASE} AS STRING), {_OUT_DIGITS}, '0')" for c in reversed(carried)
+        f"lpad(CAST((({carried[2 * k + 1]}) % {_OUT_BASE}) * {_OUT_BASE} + ({carried[2 * k]}) % {_OUT_BASE} "
+        f"AS STRING), {2 * _OUT_DIGITS}, '0')"
+        for k in reversed(range(_OUT_LIMBS // 2))
     ]
     stripped = "trim(LEADING '0' FROM concat(" + ", ".join(groups) + "))"
     return f"CASE WHEN {stripped} = '' THEN '0' ELSE {stripped} END"
@@ -98,9 +98,13 @@ def payload_word_sql(raw: str) -> str:
     """SQL for the first 64 hex digits of a payload, or NULL when it holds no whole word.
 
     NULL for NULL, '' and '0x'. Otherwise the first two characters are dropped
-    and the rest must be an even number (at least 64) of hex digits of either case.
+    and the rest must be an even number (at least 64) of hex digits of either
+    case: an even length of at least 66 and a successful hex-to-binary read.
     """
-    return f"CASE WHEN substring({raw}, 3) RLIKE {_PAYLOAD_WORDS_SQL} THEN substring({raw}, 3, 64) END"
+    return (
+        f"CASE WHEN length({raw}) >= 66 AND length({raw}) % 2 = 0 "
+        f"AND try_to_binary(substring({raw}, 3), 'hex') IS NOT NULL THEN substring({raw}, 3, 64) END"
+    )
 
 
 def decode_uint256_sql(raw: str) -> str:
@@ -175,8 +179,11 @@ def with_uint256(df: DataFrame, raw: str, out: str) -> DataFrame:
         if i:
             terms.append(f"`{carried[i - 1]}` div {_OUT_BASE}")
         step = step.withColumn(carried[i], F.expr(" + ".join(terms)))
+    # Pairs of base-10**8 digits make five 16-digit groups (each below 10**16).
     groups = ", ".join(
-        f"lpad(CAST(`{c}` % {_OUT_BASE} AS STRING), {_OUT_DIGITS}, '0')" for c in reversed(carried)
+        f"lpad(CAST((`{carried[2 * k + 1]}` % {_OUT_BASE}) * {_OUT_BASE} + `{carried[2 * k]}` % {_OUT_BASE} "
+        f"AS STRING), {2 * _OUT_DIGITS}, '0')"
+        for k in reversed(range(_OUT_LIMBS // 2))
     )
     text = f"_{out}_t"
     step = step.withColumn(text, F.expr(f"trim(LEADING '0' FROM concat({groups}))"))
