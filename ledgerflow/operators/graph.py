@@ -24,27 +24,53 @@ def undirected_edges(pairs: DataFrame) -> DataFrame:
     return pairs.select("src", "dst").unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def connected_components(pairs: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest vertex of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    smallest = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("_m"))
+    return (
+        both.join(smallest, "src")
+        .where(F.col("dst") > F.col("src"))
+        .select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every vertex and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    smallest = down.groupBy("src").agg(F.min("dst").alias("_m"))
+    linked = down.join(smallest, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    centre = smallest.select("src", F.col("_m").alias("dst"))
+    return linked.unionByName(centre).where(F.col("src") != F.col("dst")).distinct()
+
+
+def connected_components(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every vertex with the smallest vertex of its undirected component.
 
-    Min-label propagation: each round a vertex takes the smallest label among
-    itself and its neighbours; it stops when no label changes. Columns:
-    ``vertex``, ``component``.
+    Alternates large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) until the edge set stops
+    changing; it then is one star per component, centred on its smallest
+    vertex. Rounds grow with the logarithm of the component size, not with its
+    diameter. Columns: ``vertex``, ``component``.
     """
-    edges = _cut(undirected_edges(pairs))
-    labels = _cut(edges.select(F.col("src").alias("vertex")).distinct().withColumn("component", F.col("vertex")))
+    vertices = _cut(
+        pairs.select(F.col("src").alias("vertex")).unionByName(pairs.select(F.col("dst").alias("vertex"))).distinct()
+    )
+    edges = _cut(
+        pairs.where(F.col("src") != F.col("dst"))
+        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+        .distinct()
+    )
     for _ in range(max_rounds):
-        offers = edges.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), "component"
-        )
-        best = offers.unionByName(labels).groupBy("vertex").agg(F.min("component").alias("component"))
-        updated = _cut(best)
-        changed = updated.join(labels.withColumnRenamed("component", "_old"), "vertex").where(
-            F.col("component") != F.col("_old")
-        )
-        if changed.isEmpty():
-            return updated
-        labels = updated
+        nxt = _cut(_small_star(_large_star(edges)))
+        if nxt.exceptAll(edges).isEmpty() and edges.exceptAll(nxt).isEmpty():
+            labels = nxt.select(F.col("src").alias("vertex"), F.col("dst").alias("component"))
+            centres = nxt.select(F.col("dst").alias("vertex"), F.col("dst").alias("component"))
+            starred = labels.unionByName(centres).distinct()
+            alone = vertices.join(starred, "vertex", "left_anti").withColumn("component", F.col("vertex"))
+            return starred.unionByName(alone)
+        edges = nxt
     raise RuntimeError("connected components did not converge")
 
 

@@ -17,7 +17,8 @@ def _edges(spark, pairs):
 def test_components_match_union_find(spark):
     random.seed(8)
     nodes = [f"n{i:02d}" for i in range(40)]
-    pairs = [(random.choice(nodes), random.choice(nodes)) for _ in range(30)] + [("n05", "n05")]
+    pairs = [(random.choice(nodes), random.choice(nodes)) for _ in range(30)] + [("n05", "n05"), ("z9", "z9")]
+    pairs += [(f"p{i:02d}", f"p{i + 1:02d}") for i in range(30)]  # a long path: many rounds for label propagation
     got = {r.vertex: r.component for r in G.connected_components(_edges(spark, pairs)).collect()}
     parent = {}
 
