@@ -280,7 +280,7 @@ def zero_address() -> str:
     return ZERO_ADDRESS
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # The results above restated in DuckDB SQL over views named after the tables,
 # used by the tests as an independent statement of what each job returns.
 # Amounts are exact through DuckDB's arbitrary-precision BIGNUM: sixty-four hex

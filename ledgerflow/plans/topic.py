@@ -276,7 +276,7 @@ def decode_message_texts(messages: DataFrame, text: str, keep: tuple[str, ...])
     return decode_transfers(normalize_logs(parsed), keep=keep)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in DuckDB SQL
 # DuckDB restatements of the jobs above over a view named log_messages, used by the tests.
 
 TOPIC_THROUGHPUT_SQL = """

@@ -60,7 +60,7 @@ def test_uint256_property(spark, values):
 
 
 def test_hex_quantities(spark):
-    # Block number and log index of FIXTURES-style edge inputs.
+    # Block number and log index of malformed and boundary hex inputs.
     cases = {
         "0x0": (0, 0), "0xFF": (255, 255), "0x" + "0" * 62 + "ff": (255, 255), None: (None, 0), "": (None, 0),
         "0x": (None, 0), "0x80000000": (2147483648, None), "0x7fffffffffffffff": (2**63 - 1, None),
