@@ -62,6 +62,8 @@ class IngestRun:
     checkpoint: str
     counts_path: str
     fail_after_write: set[int] = field(default_factory=set)
+    # Opt-in bound on the stored-key check (blocks around each batch); None checks all history.
+    block_margin: int | None = None
 
 
 class SimulatedCrash(RuntimeError):
@@ -80,7 +82,9 @@ def ingest_handler(spark: SparkSession, run: IngestRun) -> Callable[[DataFrame,
         )
         # One processing time for every row of the batch.
         normalized = normalized_messages(batch, load_time())
-        load_events(spark, normalized, run.store, str(batch_id), ARRIVAL_ORDER, MESSAGE_ID)
+        load_events(
+            spark, normalized, run.store, str(batch_id), ARRIVAL_ORDER, MESSAGE_ID, block_margin=run.block_margin
+        )
         if batch_id in run.fail_after_write:
             run.fail_after_write.discard(batch_id)
             raise SimulatedCrash(f"stopped after writing batch {batch_id}, before its commit")

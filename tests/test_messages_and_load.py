@@ -131,3 +131,18 @@ def test_signature_case_does_not_matter_for_transfers(spark):
     rows = [raw_row(1, "0xABC", 5, "0x01", 0, addr(1), addr(2), 7, signature=TRANSFER_SIGNATURE.upper().replace("0X", "0x"))]
     got = transfers(spark.createDataFrame(rows, RAW_SCHEMA)).collect()
     assert len(got) == 1 and got[0].contract_address == "0xabc" and got[0].amount == "7"
+
+
+def test_block_margin_limits_the_stored_scan(spark):
+    stored_tx = "0x" + "aa" * 32
+    seed = [raw_row(10, addr(9), 1000, stored_tx, 1, addr(1), addr(2), 5),
+            raw_row(11, addr(9), 10, "0x" + "bb" * 32, 0, addr(1), addr(2), 5)]
+    payloads = [log(tx=stored_tx, index=1, block=1001), log(tx="0x" + "bb" * 32, index=0, block=1002)]
+    df = spark.createDataFrame(message_rows(payloads), MESSAGE_SCHEMA)
+    exact = _store(spark, seed, "margin-exact")
+    r1 = load_events(spark, normalized_messages(df, load_time()), exact, "b", ARRIVAL_ORDER, MESSAGE_ID)
+    assert (r1.already_stored, r1.stored) == (2, 0)
+    near = _store(spark, seed, "margin-near")
+    r2 = load_events(spark, normalized_messages(df, load_time()), near, "b", ARRIVAL_ORDER, MESSAGE_ID, block_margin=100)
+    # The copy stored 990 blocks away is outside the margin, so only the nearby one is caught.
+    assert (r2.already_stored, r2.stored) == (1, 1)
