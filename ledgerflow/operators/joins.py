@@ -13,6 +13,16 @@ from ledgerflow.operators.dedupe import has_at_most
 SMALL_TABLE_ROWS = 100_000
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small derived table once and cut its lineage (checkpoint directory).
+
+    Used for sides that are aggregates over a large input: their size check and
+    the join that follows then read the same stored rows instead of repeating
+    the aggregate.
+    """
+    return df.checkpoint(eager=True)
+
+
 def join_small(
     big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", limit: int = SMALL_TABLE_ROWS
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import join_small
+from ledgerflow.operators.joins import join_small, materialize
 
 
 def kth_smallest(
@@ -30,9 +30,11 @@ def kth_smallest(
     binned = df.select(*g, value, F.floor(F.col(value) * bins_per_unit).alias("_bin"))
     per_bin = binned.groupBy(*g, "_bin").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.partitionBy(*g).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
-    cum = join_small(per_bin, ks, g).withColumn("_cum", F.sum("_n").over(upto))
-    target = cum.where((F.col("_cum") >= F.col("k")) & (F.col("_cum") - F.col("_n") < F.col("k"))).select(
-        *g, "_bin", (F.col("k") - (F.col("_cum") - F.col("_n"))).alias("_rank_in_bin")
+    cum = join_small(per_bin, materialize(ks), g).withColumn("_cum", F.sum("_n").over(upto))
+    target = materialize(
+        cum.where((F.col("_cum") >= F.col("k")) & (F.col("_cum") - F.col("_n") < F.col("k"))).select(
+            *g, "_bin", (F.col("k") - (F.col("_cum") - F.col("_n"))).alias("_rank_in_bin")
+        )
     )
     in_bin = join_small(binned, target.select(*g, "_bin"), [*g, "_bin"], "left_semi").groupBy(
         *g, "_bin", value

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.constants import MESSAGE_TOPIC, TRANSFER_SIGNATURE
-from ledgerflow.operators.joins import join_small
+from ledgerflow.operators.joins import join_small, materialize
 from ledgerflow.operators.normalize import normalize_logs
 from ledgerflow.plans.store import LogStore, load_events, work_dir
 from ledgerflow.plans.stored import watch_set
@@ -135,7 +135,7 @@ def collectors_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = tables.webhook_requests(spark, data_dir)
     root = work_dir(spark, "collectors-to-store")
     store = LogStore(root, [tables.table_path(data_dir, tables.RAW_EVENTS)])
-    acks = FR.subscription_acks(frames)
+    acks = materialize(FR.subscription_acks(frames))
     FR.frame_rejects(frames, acks).write.mode("overwrite").parquet(f"{root}/quarantine/frames")
     WH.webhook_rejects(requests).write.mode("overwrite").parquet(f"{root}/quarantine/requests")
     merged = merge_routes(FR.subscription_logs(frames, acks), WH.webhook_messages(requests))

@@ -14,7 +14,7 @@ from ledgerflow.functions.hexcodec import has_payload_word, topic_address
 from ledgerflow.functions.sqlfuncs import register_decoders, register_staging_view
 from ledgerflow.operators import analytics as A
 from ledgerflow.operators import decode as D
-from ledgerflow.operators.joins import join_small
+from ledgerflow.operators.joins import join_small, materialize
 from ledgerflow.operators.stats import lower_median
 from ledgerflow.plans.store import work_dir
 from ledgerflow.sources import tables
@@ -250,7 +250,7 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str, share: float = HEAV
     per_sender = t.groupBy("contract_address", F.col("from_address").alias("sender")).agg(
         F.count(F.lit(1)).alias("transfers_est")
     )
-    totals = t.groupBy("contract_address").agg(F.count(F.lit(1)).alias("_n"))
+    totals = materialize(t.groupBy("contract_address").agg(F.count(F.lit(1)).alias("_n")))
     # One row per contract: broadcast when small, so a hot contract's senders are not shuffled to one task.
     joined = join_small(per_sender, totals, ["contract_address"])
     return joined.where(F.col("transfers_est") >= F.lit(share) * F.col("_n")).select(

@@ -16,6 +16,7 @@ from ledgerflow.constants import LOG_FIELDS, LOG_KEY, RAW_EVENT_COLUMNS, TRANSFE
 from ledgerflow.operators.decode import decode_transfers
 from ledgerflow.operators.dedupe import drop_stored_keys, earliest_per_key
 from ledgerflow.operators.filters import filter_by_watchlist, topic_predicate
+from ledgerflow.operators.joins import materialize
 from ledgerflow.operators.normalize import STORED_FIELDS, normalize_logs, reject_reason
 from ledgerflow.operators.scan import max_before
 from ledgerflow.plans.store import LOAD_COUNTS_SCHEMA, LogStore, assign_ids, load_events, work_dir
@@ -83,7 +84,8 @@ def rejected_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages chosen to become new stored rows (earliest copy, key not yet stored)."""
     valid = valid_messages(normalized_messages(tables.log_messages(spark, data_dir)))
-    return drop_stored_keys(first_copies(valid), tables.raw_events(spark, data_dir))
+    # The candidates are counted (broadcast check) and then joined: compute them once.
+    return drop_stored_keys(materialize(first_copies(valid)), tables.raw_events(spark, data_dir))
 
 
 def unique_logs(spark: SparkSession, data_dir: str) -> DataFrame:

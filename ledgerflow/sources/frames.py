@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.joins import join_small
+from ledgerflow.operators.joins import join_small, materialize
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def classify_frames(frames: DataFrame, acks: DataFrame) -> DataFrame:
 
 def subscription_logs(frames: DataFrame, acks: DataFrame | None = None) -> DataFrame:
     """Logs delivered on healthy connections: conn_id, seq, received_at, log (JSON text)."""
-    acks = acks if acks is not None else subscription_acks(frames)
+    acks = acks if acks is not None else materialize(subscription_acks(frames))
     return classify_frames(frames, acks).where(F.col("reason").isNull()).select(
         "conn_id", "seq", "received_at", "log"
     )
@@ -116,7 +116,7 @@ def subscription_logs(frames: DataFrame, acks: DataFrame | None = None) -> DataF
 
 def frame_rejects(frames: DataFrame, acks: DataFrame | None = None) -> DataFrame:
     """Frames that yield no log: conn_id, seq, reason, frame."""
-    acks = acks if acks is not None else subscription_acks(frames)
+    acks = acks if acks is not None else materialize(subscription_acks(frames))
     return classify_frames(frames, acks).where(F.col("reason").isNotNull()).select(
         "conn_id", "seq", "reason", "frame"
     )
@@ -124,7 +124,7 @@ def frame_rejects(frames: DataFrame, acks: DataFrame | None = None) -> DataFrame
 
 def connection_summary(frames: DataFrame) -> DataFrame:
     """Per connection: status, distinct frames, delivered logs, rejected frames, active time."""
-    acks = subscription_acks(frames)
+    acks = materialize(subscription_acks(frames))
     classified = classify_frames(frames, acks)
     per_conn = classified.groupBy("conn_id").agg(
         F.count(F.lit(1)).alias("frames"),
