@@ -200,3 +200,36 @@ def block_window_volume(transfers: DataFrame, width: int = WINDOW_BLOCKS) -> Dat
         F.count_distinct("from_address").alias("senders"),
     )
     return sums.select("contract_address", "window_start", "transfers", _text("v").alias("volume"), "senders")
+
+
+def holder_concentration(transfers: DataFrame, k: int = 10) -> DataFrame:
+    """Per contract: holders with a positive balance, and the share of it held by the top ``k``.
+
+    Balances are exact; the top ``k`` are chosen by exact value (ties by
+    address) with a partial group limit before the shuffle, and both totals are
+    exact limb sums. ``top_share`` is their ratio as a double.
+    """
+    legs = holder_legs(transfers)
+    sums = legs.groupBy("contract_address", "holder").agg(
+        *[F.sum(f"v{i}").cast("decimal(38,0)").alias(f"s{i}") for i in range(3)]
+    )
+    top, mid, low = limbs_order_key([F.col(f"s{i}") for i in range(3)])
+    # After the carry only the top limb holds the sign.
+    positive = sums.select("*", top.alias("_t"), mid.alias("_m"), low.alias("_l")).where(
+        (F.col("_t") > 0) | ((F.col("_t") == 0) & ((F.col("_m") > 0) | (F.col("_l") > 0)))
+    )
+    w = Window.partitionBy("contract_address").orderBy(F.desc("_t"), F.desc("_m"), F.desc("_l"), F.asc("holder"))
+    ranked = positive.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+    limbs = [F.col(f"s{i}") for i in range(3)]
+    top_sum = ranked.groupBy("contract_address").agg(*sum_limbs(limbs, "t"))
+    all_sum = positive.groupBy("contract_address").agg(F.count(F.lit(1)).alias("holders"), *sum_limbs(limbs, "a"))
+    joined = all_sum.join(top_sum, "contract_address")
+    total = _text("a")
+    held = _text("t")
+    return joined.select(
+        "contract_address",
+        "holders",
+        total.alias("positive_supply"),
+        held.alias("top_held"),
+        F.try_divide(held.cast("double"), total.cast("double")).alias("top_share"),
+    )

@@ -113,6 +113,11 @@ def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.balance_history(_transfers(spark, data_dir))
 
 
+def holder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract: positive holders and the share of positive balances held by the top ten."""
+    return A.holder_concentration(_transfers(spark, data_dir))
+
+
 def block_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers, exact volume and senders per contract and 300-block window."""
     return A.block_window_volume(_transfers(spark, data_dir))

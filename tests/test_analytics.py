@@ -128,3 +128,19 @@ def test_lower_median(spark):
     for g in "abc":
         xs = sorted(x for gg, x in rows if gg == g)
         assert got[g] == xs[math.ceil(len(xs) / 2) - 1]
+
+
+def test_holder_concentration(sample):
+    rows, df = sample
+    bal = defaultdict(int)
+    for _, c, _, _, _, f, t, a in rows:
+        bal[(c, t)] += int(a)
+        bal[(c, f)] -= int(a)
+    got = {r.contract_address: r for r in A.holder_concentration(df, 3).collect()}
+    for c in {r[1] for r in rows}:
+        pos = sorted(((v, h) for (cc, h), v in bal.items() if cc == c and v > 0), key=lambda x: (-x[0], x[1]))
+        if not pos:
+            assert c not in got
+            continue
+        total, held = sum(v for v, _ in pos), sum(v for v, _ in pos[:3])
+        assert (got[c].holders, int(got[c].positive_supply), int(got[c].top_held)) == (len(pos), total, held)
