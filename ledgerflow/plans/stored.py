@@ -281,10 +281,6 @@ def transfer_amount_outliers(spark: SparkSession, data_dir: str, threshold: floa
     return scored.select("id", "contract_address", score.alias("score")).where(F.abs("score") > threshold)
 
 
-def zero_address() -> str:
-    return ZERO_ADDRESS
-
-
 # ---------------------------------------------------------------- the same results in DuckDB SQL
 # The results above restated in DuckDB SQL over views named after the tables,
 # used by the tests as an independent statement of what each job returns.

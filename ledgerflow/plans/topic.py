@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.constants import LOG_FIELDS, LOG_KEY, RAW_EVENT_COLUMNS, TRANSFER_SIGNATURE, ZERO_WORD
+from ledgerflow.constants import LOG_FIELDS, LOG_KEY, TRANSFER_SIGNATURE, ZERO_WORD
 from ledgerflow.operators.decode import decode_transfers
 from ledgerflow.operators.dedupe import drop_stored_keys, earliest_per_key
 from ledgerflow.operators.filters import filter_by_watchlist, topic_predicate
@@ -77,8 +77,10 @@ def normalize_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages set aside by the load rules, with reason and original payload."""
-    return rejected(normalized_messages(tables.log_messages(spark, data_dir)))
+    """Messages set aside by the load rules, with reason and original payload, written to a reject table."""
+    folder = f"{work_dir(spark, 'rejected-logs')}/rejects"
+    rejected(normalized_messages(tables.log_messages(spark, data_dir))).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def new_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,10 +242,6 @@ def approx_distinct_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_columns(df: DataFrame) -> DataFrame:
-    return df.select(*RAW_EVENT_COLUMNS)
-
-
 # ---------------------------------------------------------------- filters
 
 # Burns of any token: the transfer signature first, any sender, the zero address as recipient.
