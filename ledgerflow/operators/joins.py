@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,13 +15,13 @@ SMALL_TABLE_ROWS = 100_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small derived table once and cut its lineage (checkpoint directory).
+    """Keep a small derived table (memory, spilling to disk) so it is computed once.
 
     Used for sides that are aggregates over a large input: their size check and
-    the join that follows then read the same stored rows instead of repeating
-    the aggregate.
+    the join that follows then read the same cached rows instead of repeating
+    the aggregate. A lost block is recomputed from its (short) lineage.
     """
-    return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def join_small(
