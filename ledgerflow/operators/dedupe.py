@@ -42,6 +42,7 @@ def drop_stored_keys(
     key: Sequence[str] = LOG_KEY,
     broadcast_limit: int = BROADCAST_KEY_LIMIT,
     block_margin: int | None = None,
+    known_rows: int | None = None,
 ) -> DataFrame:
     """Rows of ``candidates`` whose key is not in ``stored``.
 
@@ -54,7 +55,8 @@ def drop_stored_keys(
     many blocks of the candidates' block range. Stored files are written
     sorted by block, so the range filter skips whole row groups and the cost
     no longer grows with all history; a copy of a log stored further away
-    than the margin would then be stored again.
+    than the margin would then be stored again. ``known_rows`` passes an
+    exact row count of ``candidates`` when the caller already has one.
     """
     stored_keys = stored
     if block_margin is not None:
@@ -63,7 +65,8 @@ def drop_stored_keys(
             return candidates
         stored_keys = stored.where(F.col("block_number").between(lo - block_margin, hi + block_margin))
     stored_keys = stored_keys.select(*key)
-    if has_at_most(candidates, broadcast_limit):
+    small = known_rows <= broadcast_limit if known_rows is not None else has_at_most(candidates, broadcast_limit)
+    if small:
         cand_keys = candidates.select(*key)
         matched = stored_keys.join(F.broadcast(cand_keys), list(key), "left_semi")
         return candidates.join(F.broadcast(matched), list(key), "left_anti")

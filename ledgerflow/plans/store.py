@@ -86,7 +86,8 @@ class LogStore:
     def create_if_missing(self, spark: SparkSession) -> None:
         """Create the table folder (an empty, partitioned Parquet table) when absent."""
         schema = T.StructType([*RAW_EVENTS_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType())])
-        spark.createDataFrame([], schema).write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.rows_path)
+        # Save mode "ignore" leaves an existing table untouched and runs nothing.
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(BATCH_COLUMN).parquet(self.rows_path)
 
     def _batches(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType([*RAW_EVENTS_SCHEMA.fields, T.StructField(BATCH_COLUMN, T.StringType())])
@@ -167,7 +168,7 @@ def load_events(
         try:
             n_candidates = _count(candidates)
             stored = store.read(spark, exclude_batch=batch)
-            fresh = drop_stored_keys(candidates, stored, block_margin=block_margin)
+            fresh = drop_stored_keys(candidates, stored, block_margin=block_margin, known_rows=n_candidates)
             top = stored.agg(F.max("id")).first()[0]
             new_rows = assign_ids(fresh.select(*STORED_FIELDS, "ingested_at"), int(top or 0))
             new_rows = new_rows.select(*RAW_EVENT_COLUMNS, F.lit(batch).alias(BATCH_COLUMN)).persist(
