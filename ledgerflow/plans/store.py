@@ -95,6 +95,7 @@ class LogStore:
 
     def read(self, spark: SparkSession, exclude_batch: str | None = None) -> DataFrame:
         """All stored rows (nine columns), optionally without one batch's partition."""
+        self.create_if_missing(spark)
         written = self._batches(spark)
         if exclude_batch is not None:
             written = written.where(F.col(BATCH_COLUMN) != exclude_batch)
@@ -144,13 +145,16 @@ def load_events(
     ``block_margin`` bounds the stored-key check to nearby blocks (see
     :func:`ledgerflow.operators.dedupe.drop_stored_keys`); the default checks all history.
     """
-    store.create_if_missing(spark)
     checked = normalized.withColumn("reason", reject_reason()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         totals = checked.agg(
             F.count(F.lit(1)).alias("messages"), F.count("reason").alias("rejected")
         ).first()
         messages, rejected = int(totals["messages"]), int(totals["rejected"])
+        if messages == 0:
+            # An empty batch writes nothing at all.
+            return LoadReport(batch=batch, messages=0, rejected=0, duplicates=0, already_stored=0, stored=0)
+        store.create_if_missing(spark)
         if rejected and on_error == "fail":
             raise ValueError(f"batch {batch}: {rejected} messages break the load rules")
         if rejected:

@@ -71,20 +71,20 @@ class SimulatedCrash(RuntimeError):
 
 
 def ingest_handler(spark: SparkSession, run: IngestRun) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: count the batch, skip it when empty, else load it."""
+    """The ``foreachBatch`` function: load the batch, record its size; an empty batch writes nothing."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.count()
-        if rows == 0:
-            return
-        spark.createDataFrame([(batch_id, rows)], "batch_id bigint, rows bigint").write.mode("overwrite").parquet(
-            f"{run.counts_path}/batch={batch_id}"
-        )
         # One processing time for every row of the batch.
         normalized = normalized_messages(batch, load_time())
-        load_events(
+        report = load_events(
             spark, normalized, run.store, str(batch_id), ARRIVAL_ORDER, MESSAGE_ID, block_margin=run.block_margin
         )
+        if report.messages == 0:
+            return
+        # The loader's first pass counted the batch; no extra scan is needed.
+        spark.createDataFrame([(batch_id, report.messages)], "batch_id bigint, rows bigint").write.mode(
+            "overwrite"
+        ).parquet(f"{run.counts_path}/batch={batch_id}")
         if batch_id in run.fail_after_write:
             run.fail_after_write.discard(batch_id)
             raise SimulatedCrash(f"stopped after writing batch {batch_id}, before its commit")
@@ -114,7 +114,10 @@ def start_ingest(spark: SparkSession, source: DataFrame, run: IngestRun, every:
 
 
 def batch_counts_of(spark: SparkSession, run: IngestRun) -> DataFrame:
-    return spark.read.schema("batch_id bigint, rows bigint").parquet(f"{run.counts_path}/*")
+    """The recorded (batch_id, rows) of every non-empty micro-batch so far."""
+    schema = "batch_id bigint, rows bigint"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{run.counts_path}/none")
+    return spark.read.schema(schema).parquet(f"{run.counts_path}/*")
 
 
 def _ingest_run(spark: SparkSession, data_dir: str, name: str) -> IngestRun:
