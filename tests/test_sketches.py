@@ -38,3 +38,26 @@ def test_distinct_logs_estimate(spark, data_root):
     exact = unique + stored_hits
     assert abs(row.keys_est - exact) <= 0.02 * exact
     assert len(raw) > 0
+
+
+def test_amount_outliers_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    t = stored.transfers(spark, folder).toPandas()
+    t = t[t.amount != "0"].copy()
+    t["x"] = [math.log10(float(int(a))) for a in t.amount]
+    want = {}
+    for c, g in t.groupby("contract_address"):
+        xs = sorted(g.x)
+        m = xs[math.ceil(len(xs) / 2) - 1]
+        devs = sorted(abs(x - m) for x in g.x)
+        mad = devs[math.ceil(len(devs) / 2) - 1]
+        if mad == 0:
+            continue
+        for i, x in zip(g.id, g.x):
+            score = (x - m) / mad
+            if abs(score) > 5:
+                want[i] = score
+    got = {r.id: r.score for r in stored.transfer_amount_outliers(spark, folder).collect()}
+    assert set(got) == set(want)
+    for i in got:
+        assert abs(got[i] - want[i]) < 1e-6 * max(1.0, abs(want[i]))
