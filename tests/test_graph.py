@@ -84,3 +84,48 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in present:
         assert abs(got[v] - rank[idx[v]]) < 1e-9
+
+
+def test_graph_jobs_on_real_transfers(spark, data_root):
+    import os
+
+    from ledgerflow.constants import ZERO_ADDRESS
+    from ledgerflow.plans import graph, stored
+
+    folder = os.path.join(data_root, "sf0.01")
+    t = stored.transfers(spark, folder).select("from_address", "to_address").collect()
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in t:
+        if ZERO_ADDRESS in (r.from_address, r.to_address):
+            continue
+        a, b = find(r.from_address), find(r.to_address)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+    members = defaultdict(list)
+    for v in list(parent):
+        members[find(v)].append(v)
+    want = {v: (min(vs), len(vs)) for vs in members.values() for v in vs}
+    got = {r.address: (r.component, r.size) for r in graph.transfer_graph_components(spark, folder).collect()}
+    assert got == want
+    adj = defaultdict(set)
+    for r in t:
+        adj[r.from_address].add(r.to_address)
+    seeds = {r.to_address for r in t if r.from_address == ZERO_ADDRESS}
+    dist = {s: 0 for s in seeds}
+    queue = deque(seeds)
+    while queue:
+        u = queue.popleft()
+        for v in adj[u]:
+            if v not in dist:
+                dist[v] = dist[u] + 1
+                queue.append(v)
+    hops = {r.address: r.hops for r in graph.hop_distance(spark, folder).collect()}
+    assert hops == {v: d for v, d in dist.items() if d <= 6}
