@@ -129,3 +129,30 @@ def test_graph_jobs_on_real_transfers(spark, data_root):
                 queue.append(v)
     hops = {r.address: r.hops for r in graph.hop_distance(spark, folder).collect()}
     assert hops == {v: d for v, d in dist.items() if d <= 6}
+
+
+def test_pagerank_on_real_transfers(spark, data_root):
+    import os
+
+    from ledgerflow.plans import graph, stored
+
+    folder = os.path.join(data_root, "sf0.01")
+    t = stored.transfers(spark, folder).select("from_address", "to_address").collect()
+    nodes = sorted({r.from_address for r in t} | {r.to_address for r in t})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    for r in t:
+        w[idx[r.from_address], idx[r.to_address]] += 1.0
+    out = w.sum(axis=1)
+    share = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    rank = np.full(n, 1.0 / n)
+    for _ in range(5000):
+        nxt = 0.15 / n + 0.85 * (rank @ share + rank[out == 0].sum() / n)
+        done = np.abs(nxt - rank).sum() < 1e-14
+        rank = nxt
+        if done:
+            break
+    got = {r.address: r.rank for r in graph.address_pagerank(spark, folder).collect()}
+    assert len(got) == n
+    assert max(abs(got[v] - rank[idx[v]]) for v in nodes) < 1e-9
