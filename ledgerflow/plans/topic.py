@@ -21,7 +21,7 @@ from ledgerflow.operators.normalize import STORED_FIELDS, normalize_logs, reject
 from ledgerflow.operators.scan import max_before
 from ledgerflow.plans.store import LOAD_COUNTS_SCHEMA, LogStore, assign_ids, load_events, work_dir
 from ledgerflow.sources import tables
-from ledgerflow.sources.messages import message_text, parse_log_text, parse_messages as parse_topic
+from ledgerflow.sources.messages import message_text, opens_object, parse_log_text, parse_messages as parse_topic
 
 # Order that picks the copy of a log a load keeps: earliest creation, then position.
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -165,7 +165,7 @@ USED_FIELDS = LOG_FIELDS
 def unknown_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level JSON field names across message objects, and whether the reader uses them."""
     msgs = tables.log_messages(spark, data_dir).select(message_text(F.col("value")).alias("payload"))
-    objects = msgs.where(F.ltrim("payload").startswith("{"))
+    objects = msgs.where(opens_object(F.col("payload")))
     keys = objects.select(F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("field"))
     return keys.groupBy("field").agg(F.count(F.lit(1)).alias("messages")).withColumn(
         "used", F.col("field").isin(*USED_FIELDS)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import join_small, materialize
+from ledgerflow.sources.messages import opens_object
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def subscription_acks(frames: DataFrame) -> DataFrame:
         F.col("_a.frame").alias("frame"),
         F.try_parse_json(F.col("_a.frame")).alias("v"),
     )
-    is_object = F.col("v").isNotNull() & F.ltrim("frame").startswith("{")
+    is_object = F.col("v").isNotNull() & opens_object(F.col("frame"))
     has_error = is_object & F.array_contains(F.json_object_keys("frame"), "error")
     err = F.variant_get(F.col("v"), "$.error", "variant")
     err_type = F.schema_of_variant(err)
@@ -74,7 +75,7 @@ def classify_frames(frames: DataFrame, acks: DataFrame) -> DataFrame:
     joined = join_small(f, acks.select("conn_id", "ack_seq", "status", "subscription_id"), ["conn_id"], "left")
     v = F.try_parse_json(F.col("frame"))
     parsed = joined.withColumn("_v", v)
-    is_object = F.col("_v").isNotNull() & F.ltrim("frame").startswith("{")
+    is_object = F.col("_v").isNotNull() & opens_object(F.col("frame"))
     params = F.variant_get(F.col("_v"), "$.params", "variant")
     sub = F.variant_get(F.col("_v"), "$.params.subscription", "variant")
     res = F.variant_get(F.col("_v"), "$.params.result", "variant")

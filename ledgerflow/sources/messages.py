@@ -35,6 +35,15 @@ PARSE_SCHEMA = T.StructType(
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
 
 
+# The four characters JSON allows around a value.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def opens_object(text: Column) -> Column:
+    """True when the first character after JSON white space is '{'."""
+    return F.ltrim(text, F.lit(JSON_WHITESPACE)).startswith("{")
+
+
 def message_text(value: Column) -> Column:
     """Message bytes as text, invalid UTF-8 sequences replaced by U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
@@ -50,10 +59,10 @@ def parse_log_text(df: DataFrame, text: str) -> DataFrame:
     is_object = (
         F.col(_BAD).isNull()
         & F.col(text).isNotNull()
-        & F.ltrim(F.col(text)).startswith("{")
+        & opens_object(F.col(text))
     )
     fields = [F.when(F.col("is_object"), F.col(f)).alias(f) for f in LOG_FIELDS]
-    keep = [c for c in df.columns]
+    keep = list(df.columns)
     return parsed.withColumn("is_object", is_object).select(
         *keep,
         *fields,

@@ -24,6 +24,7 @@ def test_parse_keeps_every_row_and_nulls_broken_payloads(spark):
         json.dumps({"event": {"logs": [good]}}),
         json.dumps(dict(good, topics=["a", None, "c"], Address="X")),
         "null",
+        "\n\t" + json.dumps(good),  # white space before the object is allowed
     ]
     df = spark.createDataFrame(message_rows(payloads), MESSAGE_SCHEMA)
     rows = {r.offset: r for r in parse_messages(df).collect()}
@@ -32,6 +33,7 @@ def test_parse_keeps_every_row_and_nulls_broken_payloads(spark):
     for off in (1, 2, 3, 4, 5, 7):
         assert rows[off].address is None and rows[off].topics is None, off
     assert rows[6].topics == ["a", None, "c"]
+    assert rows[8].address == good["address"]
 
 
 def test_normalise_and_reject_reasons(spark):
