@@ -1,4 +1,7 @@
-"""Subscription frames and webhook requests, case by case."""
+"""Subscription frames and webhook requests, case by case.
+
+All frames, requests and logs here are made up for the tests, including the broken ones.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Message parsing, normalisation, load rules and the append-only store."""
+"""Message parsing, normalisation, load rules and the append-only store.
+
+Messages, including the truncated and corrupted ones, are made up for the tests.
+"""
 
 from __future__ import annotations
 
