@@ -50,6 +50,9 @@ def messages(folder):
             transaction_hash=f["transactionHash"],
             log_index=0 if li in (None, "", "0x") else hexval(li, 31),
             topics=f["topics"],
+            signature=(f["topics"][0] if f["topics"] else None),
+            packed=",".join(t for t in (f["topics"] or []) if t is not None),
+            raw_data=f["data"],
         )
         norm["reason"] = (
             "not_json" if obj is None else "no_contract_address" if norm["contract_address"] is None
@@ -103,8 +106,19 @@ def test_duplicates_and_reorgs(spark, folder, messages):
     for m in messages:
         if not m["reason"]:
             groups[(m["transaction_hash"], m["log_index"])].append(m)
-    got = {(r.transaction_hash, r.log_index): (r.copies, r.retracted) for r in topic.message_duplicates(spark, folder).collect()}
-    want = {k: (len(v), sum(1 for m in v if m["obj"].get("removed") is True)) for k, v in groups.items() if len(v) > 1}
+    got = {
+        (r.transaction_hash, r.log_index): (r.copies, r.variants, r.retracted)
+        for r in topic.message_duplicates(spark, folder).collect()
+    }
+    want = {
+        k: (
+            len(v),
+            len({(m["contract_address"], m["block_number"], m["signature"], m["packed"], m["raw_data"]) for m in v}),
+            sum(1 for m in v if m["obj"].get("removed") is True),
+        )
+        for k, v in groups.items()
+        if len(v) > 1
+    }
     assert got == want
     reorgs = {(r.transaction_hash, r.log_index): (list(r.blocks), r.first_block) for r in topic.reorg_conflicts(spark, folder).collect()}
     want_r = {}
