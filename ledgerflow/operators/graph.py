@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import cut_lineage
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise a round in the checkpoint directory and cut its lineage."""
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def undirected_edges(pairs: DataFrame) -> DataFrame:

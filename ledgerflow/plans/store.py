@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from ledgerflow.constants import LOG_KEY, RAW_EVENT_COLUMNS, RAW_EVENTS_SCHEMA
 from ledgerflow.operators.dedupe import drop_stored_keys, earliest_per_key
 from ledgerflow.operators.normalize import STORED_FIELDS, reject_reason
+from ledgerflow.session import checkpoint_root
 
 BATCH_COLUMN = "load_batch"
 
@@ -36,9 +37,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     The checkpoint directory is the cluster's shared scratch space; a job never
     falls back to a machine-local folder.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir (shared storage) before running this job")
+    base = checkpoint_root(spark)
     return f"{base.rstrip('/')}/ledgerflow/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -17,6 +17,7 @@ from ledgerflow.operators import decode as D
 from ledgerflow.operators.joins import join_small, materialize
 from ledgerflow.operators.stats import lower_median
 from ledgerflow.plans.store import work_dir
+from ledgerflow.session import cut_lineage
 from ledgerflow.sources import tables
 
 
@@ -272,7 +273,7 @@ def transfer_amount_outliers(spark: SparkSession, data_dir: str, threshold: floa
     # Zero amounts have no logarithm; they are the payloads whose first word is all zeros.
     t = D.transfers(raw.where(~F.substring("raw_data", 3, 64).rlike("^0+$")))
     # Several passes read the log amounts; materialise them once in the checkpoint directory.
-    x = t.select("id", "contract_address", F.log10(F.col("amount").cast("double")).alias("x")).checkpoint()
+    x = cut_lineage(t.select("id", "contract_address", F.log10(F.col("amount").cast("double")).alias("x")))
     med = lower_median(x, ["contract_address"], "x", "m")
     dev = join_small(x, med, ["contract_address"]).withColumn("d", F.abs(F.col("x") - F.col("m")))
     mad = lower_median(dev, ["contract_address"], "d", "mad")

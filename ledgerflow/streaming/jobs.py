@@ -29,6 +29,7 @@ from ledgerflow.plans.topic import ARRIVAL_ORDER, MESSAGE_ID, load_time, normali
 from ledgerflow.sources import frames as FR
 from ledgerflow.sources import tables
 from ledgerflow.sources import webhooks as WH
+from ledgerflow.session import cut_lineage
 from ledgerflow.streaming.sources import ParquetFeed
 
 BATCH = "batch_id"
@@ -278,7 +279,7 @@ def stream_subscription_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "stream-frames")
     folder = f"{root}/logs"
     static_frames = tables.subscription_frames(spark, data_dir)
-    acks = FR.subscription_acks(static_frames).checkpoint()
+    acks = cut_lineage(FR.subscription_acks(static_frames))
     schema = T.StructType(
         [
             T.StructField("conn_id", T.StringType()),
