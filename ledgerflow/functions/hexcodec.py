@@ -155,8 +155,8 @@ def with_uint256(df: DataFrame, raw: str, out: str) -> DataFrame:
     """Add column ``out``: the exact amount of payload column ``raw`` (see :func:`decode_uint256_sql`).
 
     The same arithmetic as the SQL form, laid out as a chain of small
-    projections (limbs, one carry per step) so each step is a separate,
-    compact piece of generated code and no subexpression is computed twice.
+    projections (limbs, then two carries per step) so each step is a separate,
+    compact piece of generated code and no carry chain is inlined whole.
     Helper columns are dropped again.
     """
     word = f"_{out}_w"
@@ -174,11 +174,15 @@ def with_uint256(df: DataFrame, raw: str, out: str) -> DataFrame:
             if digit:
                 sums[i].append(f"`{limbs[j]}`" if digit == 1 else f"`{limbs[j]}` * {digit}")
     carried = [f"_{out}_c{i}" for i in range(_OUT_LIMBS)]
-    for i in range(_OUT_LIMBS):
-        terms = list(sums[i]) or ["0"]
+    # Two carry steps per projection: the odd step repeats the even step's sum once,
+    # which halves the projections without letting any expression grow with the chain.
+    for i in range(0, _OUT_LIMBS, 2):
+        even = list(sums[i]) or ["0"]
         if i:
-            terms.append(f"`{carried[i - 1]}` div {_OUT_BASE}")
-        step = step.withColumn(carried[i], F.expr(" + ".join(terms)))
+            even.append(f"`{carried[i - 1]}` div {_OUT_BASE}")
+        even_sql = " + ".join(even)
+        odd_sql = " + ".join([*sums[i + 1], f"({even_sql}) div {_OUT_BASE}"])
+        step = step.withColumns({carried[i]: F.expr(even_sql), carried[i + 1]: F.expr(odd_sql)})
     # Pairs of base-10**8 digits make five 16-digit groups (each below 10**16).
     groups = ", ".join(
         f"lpad(CAST((`{carried[2 * k + 1]}` % {_OUT_BASE}) * {_OUT_BASE} + `{carried[2 * k]}` % {_OUT_BASE} "
