@@ -73,6 +73,21 @@ class LogStore:
     def __init__(self, root: str, seed_paths: Sequence[str] = ()):
         self.root = root.rstrip("/")
         self.seed_paths = list(seed_paths)
+        # The largest stored id is scanned once per run; batches written by this
+        # run then report their own maximum (single writer assumed).
+        self._base_top: int | None = None
+        self._written_top: dict[str, int] = {}
+
+    def max_id(self, spark: SparkSession, exclude_batch: str) -> int:
+        """Largest stored id outside batch ``exclude_batch`` (0 for an empty table)."""
+        if self._base_top is None:
+            self._base_top = int(self.read(spark, exclude_batch).agg(F.max("id")).first()[0] or 0)
+        others = [v for k, v in self._written_top.items() if k != exclude_batch]
+        return max([self._base_top, *others])
+
+    def note_written(self, batch: str, top: int) -> None:
+        """Record the largest id written by ``batch`` in this run."""
+        self._written_top[batch] = top
 
     @property
     def rows_path(self) -> str:
@@ -172,13 +187,14 @@ def load_events(
             n_candidates = _count(candidates)
             stored = store.read(spark, exclude_batch=batch)
             fresh = drop_stored_keys(candidates, stored, block_margin=block_margin, known_rows=n_candidates)
-            top = stored.agg(F.max("id")).first()[0]
-            new_rows = assign_ids(fresh.select(*STORED_FIELDS, "ingested_at"), int(top or 0))
+            top = store.max_id(spark, exclude_batch=batch)
+            new_rows = assign_ids(fresh.select(*STORED_FIELDS, "ingested_at"), top)
             new_rows = new_rows.select(*RAW_EVENT_COLUMNS, F.lit(batch).alias(BATCH_COLUMN)).persist(
                 StorageLevel.MEMORY_AND_DISK
             )
             try:
-                n_new = _count(new_rows)
+                written = new_rows.agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("top")).first()
+                n_new = int(written["n"])
                 if n_new:
                     (
                         new_rows.write.mode("overwrite")
@@ -186,6 +202,7 @@ def load_events(
                         .partitionBy(BATCH_COLUMN)
                         .parquet(store.rows_path)
                     )
+                    store.note_written(batch, int(written["top"]))
             finally:
                 new_rows.unpersist()
         finally:
