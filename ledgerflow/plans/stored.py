@@ -183,6 +183,27 @@ def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contract_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per contract (any case): its stored logs and the first one by block, log index and hash.
+
+    The first log is a ``min`` over a struct led by the block, combined
+    map-side, so a contract with a third of all logs needs no window.
+    """
+    raw = tables.raw_events(spark, data_dir)
+    first = F.min(F.struct("block_number", "log_index", "transaction_hash"))
+    return (
+        raw.groupBy(F.lower("contract_address").alias("contract_address"))
+        .agg(F.count(F.lit(1)).alias("logs"), first.alias("_f"))
+        .select(
+            "contract_address",
+            "logs",
+            F.col("_f.block_number").alias("first_block"),
+            F.col("_f.transaction_hash").alias("first_transaction"),
+            F.col("_f.log_index").alias("first_log_index"),
+        )
+    )
+
+
 def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load batches rebuilt from shared ingestion times: size, id range, block range, contracts."""
     return tables.raw_events(spark, data_dir).groupBy("ingested_at").agg(
@@ -434,6 +455,17 @@ FROM {_WATCH} w LEFT JOIN raw_events r ON lower(r.contract_address) = w.contract
 GROUP BY w.contract_address, w.label
 """
 
+CONTRACT_FIRST_SEEN_SQL = """
+SELECT contract_address, logs, block_number AS first_block, transaction_hash AS first_transaction,
+       log_index AS first_log_index
+FROM (SELECT lower(contract_address) AS contract_address, block_number, transaction_hash, log_index,
+             count(*) OVER (PARTITION BY lower(contract_address)) AS logs,
+             row_number() OVER (PARTITION BY lower(contract_address)
+                                ORDER BY block_number, log_index, transaction_hash) AS rn
+      FROM raw_events)
+WHERE rn = 1
+"""
+
 LOAD_BATCHES_SQL = """
 SELECT ingested_at, count(*) AS rows, min(id) AS min_id, max(id) AS max_id, min(block_number) AS min_block,
        max(block_number) AS max_block, count(DISTINCT lower(contract_address)) AS contracts

@@ -32,6 +32,7 @@ CASES = {
     "watched_transfers": (stored.watched_transfers, stored.WATCHED_TRANSFERS_SQL),
     "watchlist_coverage": (stored.watchlist_coverage, stored.WATCHLIST_COVERAGE_SQL),
     "load_batches": (stored.load_batches, stored.LOAD_BATCHES_SQL),
+    "contract_first_seen": (stored.contract_first_seen, stored.CONTRACT_FIRST_SEEN_SQL),
     "raw_table_audit": (stored.raw_table_audit, stored.RAW_TABLE_AUDIT_SQL),
     "approx_heavy_senders": (stored.approx_heavy_senders, stored.APPROX_HEAVY_SENDERS_SQL),
     "topic_throughput": (topic.topic_throughput, topic.TOPIC_THROUGHPUT_SQL),
