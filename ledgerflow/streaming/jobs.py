@@ -214,16 +214,15 @@ def windowed_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def stream_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly transfer counts per contract, with every window's latest count once input ends.
+def run_windowed_counts(spark: SparkSession, messages: DataFrame, root: str) -> DataFrame:
+    """Run the hourly counts over a message stream; return each window's final count.
 
     The aggregate runs in update mode: each batch writes the windows it changed
     into its own partition, and the final count of a window is the one from its
     latest batch. Windows still open when the input ends are reported too.
     """
-    root = work_dir(spark, "stream-windows")
     updates = f"{root}/updates"
-    stream = windowed_counts(_topic(spark, data_dir))
+    stream = windowed_counts(messages)
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: write_batch(df, updates, batch_id)
     )
@@ -235,6 +234,11 @@ def stream_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.where(F.col("transfers") > 0)
 
 
+def stream_windowed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly transfer counts per contract on the topic stream, late messages tolerated for an hour."""
+    return run_windowed_counts(spark, _topic(spark, data_dir), work_dir(spark, "stream-windows"))
+
+
 DEDUPE_HORIZON = "4 hours"
 
 
