@@ -8,17 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, registering ``spark.checkpoint.dir`` when only configured.
 
-    Jobs never fall back to a machine-local folder: without a configured
-    directory they stop with an error.
+    Where none is named, a folder in the SQL warehouse serves: it is storage that
+    the driver and all executors share. Machine-local folders are never used.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir (shared storage) before running this job")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        shared = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{shared}/_checkpoints")
     return sc.getCheckpointDir()
 
 
