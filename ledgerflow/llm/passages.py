@@ -80,6 +80,13 @@ def recurring(batches: Iterator[pa.RecordBatch], keys: list[str], times: str | N
         yield held
 
 
+def once(batch: pa.RecordBatch, seen: int | None = None) -> pa.RecordBatch:
+    """The first row of each text in a batch, without the text ``seen`` before it."""
+    key = batch.column("_text").to_numpy()
+    _, first = np.unique(key, return_index=True)
+    return batch.take(pa.array(np.sort(first[key[first] != seen] if seen is not None else first)))
+
+
 def compile_phrases(a: np.ndarray, b: np.ndarray) -> ahocorasick.Automaton:
     """The automaton of phrases given as packed words."""
     found = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
@@ -104,9 +111,18 @@ def places(words: Words, automaton: ahocorasick.Automaton, window: int) -> np.nd
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Starts of repeated windows per document: ``_doc``, ``_text`` (hash of the text) and ``_starts``."""
+    """Repeated windows per text: ``_text`` (its hash), ``_starts``, and ``_copied`` where several documents hold it.
+
+    All windows of a copied text are repeated, so each text needs looking at only once.
+    """
     buckets = 4 * docs.rdd.getNumPartitions()
-    source = docs.withColumn("bucket", F.pmod(F.xxhash64("_doc", "_text"), F.lit(buckets)).cast("int"))
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield once(batch)
+
+    texts = docs.select("_text", "text").mapInArrow(distinct, "_text long, text string")
+    source = texts.withColumn("bucket", F.pmod("_text", F.lit(buckets)).cast("int"))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -119,7 +135,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["bucket", "a", "b", "times"])
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, left, right, automaton = None, [], [], None
+        current, left, right, automaton, seen = None, [], [], None, None
         for batch in slices(batches, "text"):
             bucket = batch.column("bucket").to_numpy()
             cuts = [0, *(np.flatnonzero(bucket[1:] != bucket[:-1]) + 1).tolist(), len(bucket)]
@@ -132,18 +148,19 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 if listed.num_rows:
                     left.append(listed.column("a").to_numpy())
                     right.append(listed.column("b").to_numpy())
-                texts = part.slice(listed.num_rows)  # phrases come first
+                texts = once(part.slice(listed.num_rows), seen)  # phrases come first
                 if not texts.num_rows or not left:
                     continue
+                seen = texts.column("_text")[texts.num_rows - 1].as_py()
                 automaton = automaton or compile_phrases(np.concatenate(left), np.concatenate(right))
                 words = words_of(texts.column("text"))
                 at = places(words, automaton, window)
                 owner = words.owner()[at]
                 row = pa.array(owner)
-                columns = [texts.column("_doc").take(row), texts.column("_text").take(row)]
+                columns = [texts.column("_text").take(row)]
                 columns += [pa.array((at - words.first[owner]).astype(np.int32))]
                 columns += [pa.array(window_hashes(words.hashes, window)[at].view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["_doc", "_text", "start", "window"])
+                yield pa.RecordBatch.from_arrays(columns, ["_text", "start", "window"])
 
     counted = source.select("bucket", "text").mapInArrow(phrases, "bucket int, a long, b long, times int")
     known = (
@@ -155,36 +172,34 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     found = (
         source.unionByName(known, allowMissingColumns=True)
         .repartition("bucket")
-        .sortWithinPartitions("bucket", F.col("a").isNull())
-        .mapInArrow(locate, "_doc long, _text long, start int, window long")
+        .sortWithinPartitions("bucket", F.col("a").isNull(), "_text")
+        .mapInArrow(locate, "_text long, start int, window long")
     )
-    return (
+    starts = (
         found.repartition("window")
         .sortWithinPartitions("window")
         .mapInArrow(lambda batches: recurring(batches, ["window"]), found.schema)
-        .groupBy("_doc", "_text")
+        .groupBy("_text")
         .agg(F.collect_list("start").alias("_starts"))
     )
+    copied = docs.groupBy("_text").count().where("count > 1").select("_text", F.lit(True).alias("_copied"))
+    return starts.join(copied, "_text", "full")
 
 
 def drop_repeated_passages(
-    docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text", report: str = "passage_report"
+    docs: DataFrame, window: int = 35, text_col: str = "text", report: str = "passage_report"
 ) -> DataFrame:
     """``docs`` without the words of repeated windows, and a struct ``report`` of n_words and n_removed.
 
     The words that stay are joined by single spaces; a text that loses nothing and
     a null text are returned as they are. Windows are judged on the input: every
-    copy of a passage goes, also within one document. Rows that repeat an id and a
-    text are copies of each other. A column already named as ``report`` is replaced.
+    copy of a passage goes, also within one document. Repeated rows are copies of each
+    other. A column already named as ``report`` is replaced.
     """
     columns = [c for c in docs.columns if c != report]
-    keyed = docs.select(*columns, F.col(id_col).cast("long").alias("_doc"), F.xxhash64(text_col).alias("_text"))
-    starts = repeated_windows(keyed.select("_doc", "_text", F.col(text_col).alias("text")), window)
-    joined = keyed.join(
-        starts.select(F.col("_doc").alias("_d"), F.col("_text").alias("_t"), "_starts"),
-        F.col("_doc").eqNullSafe(F.col("_d")) & (F.col("_text") == F.col("_t")),
-        "left",
-    ).select(*columns, "_starts")
+    keyed = docs.select(*columns, F.xxhash64(text_col).alias("_text"))
+    found = repeated_windows(keyed.select("_text", F.col(text_col).alias("text")), window)
+    joined = keyed.join(found, "_text", "left").select(*columns, "_starts", F.coalesce("_copied", F.lit(False)).alias("_copied"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
@@ -192,6 +207,8 @@ def drop_repeated_passages(
             starts = batch.column("_starts")
             of = np.repeat(np.arange(batch.num_rows), starts.value_lengths().fill_null(0).to_numpy())
             gone = covered(words.first[of] + starts.flatten().to_numpy(), window, len(words.hashes))
+            copied = batch.column("_copied").to_numpy(zero_copy_only=False) & (words.counts >= window)
+            gone |= np.repeat(copied, words.counts)
             total = np.concatenate(([0], np.cumsum(gone)))
             removed = total[words.first[1:]] - total[words.first[:-1]]
             texts = batch.column(text_col).to_pylist()
@@ -205,7 +222,7 @@ def drop_repeated_passages(
             kept = [pa.array(texts, pa.string()) if c == text_col else batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays([*kept, made], [*columns, report])
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name != "_starts")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("_starts", "_copied"))
     return joined.mapInArrow(cut, f"{kinds}, `{report}` struct<n_words: long, n_removed: long>")
 
 
