@@ -12,6 +12,7 @@ with a suffix and drop white space.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -27,10 +28,13 @@ from tokenizers import Tokenizer
 from ledgerflow.llm.words import slices
 
 VOCABULARY = "word_bpe_49k.json"
+# The same for many ASCII words at once, one a line.
+_SHOWN_LINES = re.compile(r"[!-~\n]*+")
+_PLAIN_LINES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|\n|[^a-z0-9\n]+")
 # Stands for a pair of symbols that never merges.
 NEVER = np.iinfo(np.int64).max
 # Each of the two memos is emptied when it holds this many entries (about 170 bytes each).
-MEMO_WORDS = 700_000
+MEMO_WORDS = 1_000_000
 
 # Words of printable ASCII and the letters U+00C0 to U+00FF, which need no general normaliser.
 _PLAIN = re.compile(rb"(?:[!-~]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
@@ -70,9 +74,7 @@ class WordEncoder:
         self.suffix = model.get("end_of_word_suffix")
         if model["type"] != "BPE" or not self.suffix or spec["decoder"] is not None:
             raise ValueError(f"{path}: not a word-end BPE vocabulary without a decoder")
-        self.library = rules = Tokenizer.from_file(path)
-        rules.no_truncation()
-        rules.no_padding()
+        rules = Tokenizer.from_file(path)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         # Byte-level models show a byte as a printable character: these are the ones shown as another.
         self.shown = {b: self.split(chr(b + 0x40))[0][0][-1] for b in range(0x80, 0xC0)}
@@ -109,6 +111,27 @@ class WordEncoder:
                 out += [p for p, _ in self.split(self.normalize(part))]
         return out
 
+    def _split(self, words: Iterable[bytes]) -> list[tuple[bytes, list[str | int]]]:
+        """Every word with its pieces; plain ASCII words are taken apart in one scan."""
+        plain, out = [], []
+        for word in words:
+            if word.isascii() and b"<|" not in word:
+                plain.append(word)
+            else:
+                out.append((word, self._pieces(word)))
+        text = b"\n".join(plain).decode("ascii").lower()
+        if not _SHOWN_LINES.fullmatch(text):
+            return out + [(word, self._pieces(word)) for word in plain]
+        own: list[str | int] = []
+        every = iter(plain)
+        for piece in _PLAIN_LINES.findall(text):
+            if piece == "\n":
+                out.append((next(every), own))
+                own = []
+            else:
+                own.append(piece)
+        return out + [(word, own) for word in every]
+
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols, ``NEVER`` for pairs that don't merge."""
         key = left * self.width + right
@@ -166,7 +189,7 @@ class WordEncoder:
 
     def learn(self, words: Iterable[bytes]) -> None:
         """Add words to the memo."""
-        split = [(w, self._pieces(w)) for w in words]
+        split = self._split(words)
         if len(self.piece_memo) > MEMO_WORDS:
             self.piece_memo.clear()
         known = self.piece_memo
@@ -185,9 +208,11 @@ class WordEncoder:
         found = [list(map(self.memo.get, words)) for words in split]
         partly = [i for i, ids in enumerate(found) if None in ids]
         if partly:
+            gc.disable()  # nothing here is cyclic, and the memos hold many objects to look through
             self.learn({word for i in partly for word, ids in zip(split[i], found[i], strict=True) if ids is None})
             for i in partly:
                 found[i] = map(self.memo.__getitem__, split[i])
+            gc.enable()
         return [b"".join(ids) for ids in found]
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -195,23 +220,9 @@ class WordEncoder:
         return " ".join(map(self.names.__getitem__, ids))
 
 
-class LibraryEncoder(WordEncoder):
-    """The same ids, with new words encoded by the ``tokenizers`` library."""
-
-    _loaded: dict[str, WordEncoder] = {}
-
-    def learn(self, words: Iterable[bytes]) -> None:
-        words = list(words)
-        texts = [w.decode("utf-8", "replace") for w in words]
-        found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        self.memo.update(zip(words, (array("I", e.ids).tobytes() for e in found), strict=True))
-
-
-def encoded(
-    batches: Iterator[pa.RecordBatch], path: str, text: str = "text", kind: type[WordEncoder] = WordEncoder
-) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def encoded(batches: Iterator[pa.RecordBatch], path: str, text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with the ids of their texts."""
-    encoder = kind.load(path)
+    encoder = WordEncoder.load(path)
     for batch in slices(batches, text):
         yield batch, encoder.encode(batch.column(text).cast(pa.large_binary()).to_pylist())
 

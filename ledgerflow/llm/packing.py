@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.bpe import LibraryEncoder, encoded, vocabulary_path
+from ledgerflow.llm.bpe import encoded, vocabulary_path
 from ledgerflow.llm.storage import stored
 
 SEQUENCE_TOKENS = 4096
@@ -99,7 +99,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int, id_col: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
-        for batch, found in encoded(batches, path, kind=LibraryEncoder):
+        for batch, found in encoded(batches, path):
             row, piece, length, crc = [], [], [], []
             for i, ids in enumerate(found):
                 ids += end
