@@ -14,7 +14,7 @@ the smallest of some window need counting. The work goes in four steps:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -56,8 +56,10 @@ def smallest_phrases(words: Words, window: int) -> tuple[np.ndarray, np.ndarray,
     return at, a, b
 
 
-def recurring(batches: Iterator[pa.RecordBatch], keys: list[str], times: str | None = None) -> Iterator[pa.RecordBatch]:
-    """Rows whose key another row shares, from batches sorted by key; also rows counted twice or more in ``times``."""
+def recurring(
+    batches: Iterator[pa.RecordBatch], keys: list[str], known: Callable[[pa.Table], np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """Rows whose key another row shares, from batches sorted by key, and rows ``known`` to recur."""
     held: pa.RecordBatch | None = None
     held_shared = False
     for batch in batches:
@@ -71,8 +73,7 @@ def recurring(batches: Iterator[pa.RecordBatch], keys: list[str], times: str | N
         shared = np.zeros(rows.num_rows, dtype=bool)
         shared[1:] |= same
         shared[:-1] |= same
-        if times:
-            shared |= rows.column(times).to_numpy() > 1
+        shared |= known(rows)
         shared[0] |= held_shared
         yield from rows.slice(0, rows.num_rows - 1).filter(pa.array(shared[:-1])).to_batches()
         held, held_shared = rows.slice(rows.num_rows - 1).to_batches()[0], bool(shared[-1])
@@ -158,15 +159,22 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
                 owner = words.owner()[at]
                 row = pa.array(owner)
                 columns = [texts.column("_text").take(row)]
-                columns += [pa.array((at - words.first[owner]).astype(np.int32))]
-                columns += [pa.array(window_hashes(words.hashes, window)[at].view(np.int64))]
+                start, found = (at - words.first[owner]).astype(np.int32), window_hashes(words.hashes, window)[at]
+                # Windows that recur right here are marked by a negative start. One keeps its hash for
+                # other buckets to meet; the rest spread out, so a very common window fills no task.
+                _, first, same, times = np.unique(found, return_index=True, return_inverse=True, return_counts=True)
+                here = times[same] > 1
+                spread = here.copy()
+                spread[first] = False
+                found[spread] = mix(found[spread] + at[spread].astype(np.uint64))
+                columns += [pa.array(np.where(here, -start - 1, start)), pa.array(found.view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["_text", "start", "window"])
 
     counted = source.select("bucket", "text").mapInArrow(phrases, "bucket int, a long, b long, times int")
     known = (
         counted.repartition("a", "b")
         .sortWithinPartitions("a", "b")
-        .mapInArrow(lambda batches: recurring(batches, ["a", "b"], "times"), counted.schema)
+        .mapInArrow(lambda batches: recurring(batches, ["a", "b"], lambda t: t.column("times").to_numpy() > 1), counted.schema)
         .select("bucket", "a", "b")
     )
     found = (
@@ -178,7 +186,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     starts = (
         found.repartition("window")
         .sortWithinPartitions("window")
-        .mapInArrow(lambda batches: recurring(batches, ["window"]), found.schema)
+        .mapInArrow(lambda batches: recurring(batches, ["window"], lambda t: t.column("start").to_numpy() < 0), found.schema)
+        .withColumn("start", F.when(F.col("start") < 0, -F.col("start") - 1).otherwise(F.col("start")))
         .groupBy("_text")
         .agg(F.collect_list("start").alias("_starts"))
     )

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are processed in slices of about this many bytes; one longer text is a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 3_000_000
 # Bytes hashed at a time (the size of the power tables).
 _SPAN = 1 << 20
 
