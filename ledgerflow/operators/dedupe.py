@@ -41,7 +41,6 @@ def drop_stored_keys(
     stored: DataFrame,
     key: Sequence[str] = LOG_KEY,
     broadcast_limit: int = BROADCAST_KEY_LIMIT,
-    block_margin: int | None = None,
     known_rows: int | None = None,
 ) -> DataFrame:
     """Rows of ``candidates`` whose key is not in ``stored``.
@@ -51,20 +50,10 @@ def drop_stored_keys(
     stored side) and the few matches are then anti-joined away. Otherwise a
     shuffled anti-join runs, with adaptive execution splitting skewed keys.
 
-    ``block_margin`` (opt-in) reads stored keys only for blocks within that
-    many blocks of the candidates' block range. Stored files are written
-    sorted by block, so the range filter skips whole row groups and the cost
-    no longer grows with all history; a copy of a log stored further away
-    than the margin would then be stored again. ``known_rows`` passes an
-    exact row count of ``candidates`` when the caller already has one.
+    All stored history is checked. ``known_rows`` passes an exact row count of
+    ``candidates`` when the caller already has one.
     """
-    stored_keys = stored
-    if block_margin is not None:
-        lo, hi = candidates.agg(F.min("block_number"), F.max("block_number")).first()
-        if lo is None:
-            return candidates
-        stored_keys = stored.where(F.col("block_number").between(lo - block_margin, hi + block_margin))
-    stored_keys = stored_keys.select(*key)
+    stored_keys = stored.select(*key)
     small = known_rows <= broadcast_limit if known_rows is not None else has_at_most(candidates, broadcast_limit)
     if small:
         cand_keys = candidates.select(*key)

@@ -1,37 +1,30 @@
-"""Joins against small side tables (watch lists and the like) with a proven size bound."""
+"""Joins against side tables that are usually small, such as watch lists and per-key statistics."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgerflow.operators.dedupe import has_at_most
-
-# A side table up to this many rows is broadcast to every task.
-SMALL_TABLE_ROWS = 100_000
+from ledgerflow.session import checkpoint_root
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Keep a small derived table (memory, spilling to disk) so it is computed once.
+    """Write a derived side table to a fresh folder of the shared storage and continue from there.
 
-    Used for sides that are aggregates over a large input: their size check and
-    the join that follows then read the same cached rows instead of repeating
-    the aggregate. A lost block is recomputed from its (short) lineage.
+    It is computed once, every reader sees the same rows, and Spark knows its size:
+    it broadcasts a small one and splits the hot keys of a join with a large one.
+    Nothing stays cached, so later runs see files that were added meanwhile.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    folder = f"{checkpoint_root(df.sparkSession).rstrip('/')}/side-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def join_small(
-    big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", limit: int = SMALL_TABLE_ROWS
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only after counting it.
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``big`` with a side table that is usually small; Spark picks the strategy by its size.
 
-    A watch list is normally tiny, but nothing stops a user from loading a
-    large one: past ``limit`` rows the join falls back to a shuffle.
+    Pass aggregates through :func:`materialize` first.
     """
-    if has_at_most(small, limit):
-        return big.join(F.broadcast(small), list(on), how)
     return big.join(small, list(on), how)

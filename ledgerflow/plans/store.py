@@ -148,7 +148,6 @@ def load_events(
     order: Sequence[str],
     source_keys: Sequence[str],
     on_error: str = "reject",
-    block_margin: int | None = None,
 ) -> LoadReport:
     """Load normalised messages into ``store`` as batch ``batch``.
 
@@ -156,8 +155,6 @@ def load_events(
     ``payload`` plus the message identity ``source_keys`` and the arrival
     ``order`` columns that pick the earliest copy of a log. With
     ``on_error="fail"`` a rejected message stops the load before any write.
-    ``block_margin`` bounds the stored-key check to nearby blocks (see
-    :func:`ledgerflow.operators.dedupe.drop_stored_keys`); the default checks all history.
     """
     checked = normalized.withColumn("reason", reject_reason()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -186,7 +183,7 @@ def load_events(
         try:
             n_candidates = _count(candidates)
             stored = store.read(spark, exclude_batch=batch)
-            fresh = drop_stored_keys(candidates, stored, block_margin=block_margin, known_rows=n_candidates)
+            fresh = drop_stored_keys(candidates, stored, known_rows=n_candidates)
             top = store.max_id(spark, exclude_batch=batch)
             new_rows = assign_ids(fresh.select(*STORED_FIELDS, "ingested_at"), top)
             new_rows = new_rows.select(*RAW_EVENT_COLUMNS, F.lit(batch).alias(BATCH_COLUMN)).persist(

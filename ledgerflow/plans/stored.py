@@ -296,9 +296,9 @@ def transfer_amount_outliers(spark: SparkSession, data_dir: str, threshold: floa
     # Several passes read the log amounts; materialise them once in the checkpoint directory.
     x = cut_lineage(t.select("id", "contract_address", F.log10(F.col("amount").cast("double")).alias("x")))
     med = lower_median(x, ["contract_address"], "x", "m")
-    dev = join_small(x, med, ["contract_address"]).withColumn("d", F.abs(F.col("x") - F.col("m")))
+    dev = join_small(x, materialize(med), ["contract_address"]).withColumn("d", F.abs(F.col("x") - F.col("m")))
     mad = lower_median(dev, ["contract_address"], "d", "mad")
-    scored = join_small(dev, mad, ["contract_address"]).where(F.col("mad") > 0)
+    scored = join_small(dev, materialize(mad), ["contract_address"]).where(F.col("mad") > 0)
     score = (F.col("x") - F.col("m")) / F.col("mad")
     return scored.select("id", "contract_address", score.alias("score")).where(F.abs("score") > threshold)
 

@@ -266,7 +266,8 @@ def transfer_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     norm = normalized_messages(tables.log_messages(spark, data_dir)).where(
         F.lower("event_signature") == TRANSFER_SIGNATURE
     )
-    kept = filter_by_watchlist(norm, tables.watched_contracts(spark, data_dir))
+    watch = tables.watched_contracts(spark, data_dir).select(F.lower("contract_address").alias("_watch"))
+    kept = norm.withColumn("_watch", F.lower("contract_address")).join(watch, "_watch", "left_semi")
     return kept.select(*MESSAGE_ID, "contract_address", "transaction_hash", "log_index")
 
 

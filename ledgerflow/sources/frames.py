@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import join_small, materialize
-from ledgerflow.sources.messages import opens_object
+from ledgerflow.sources.messages import is_one_json_value, opens_object
 
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def subscription_acks(frames: DataFrame) -> DataFrame:
         F.col("_a.frame").alias("frame"),
         F.try_parse_json(F.col("_a.frame")).alias("v"),
     )
-    is_object = F.col("v").isNotNull() & opens_object(F.col("frame"))
+    is_object = F.col("v").isNotNull() & opens_object(F.col("frame")) & is_one_json_value(F.col("frame"))
     has_error = is_object & F.array_contains(F.json_object_keys("frame"), "error")
     err = F.variant_get(F.col("v"), "$.error", "variant")
     err_type = F.schema_of_variant(err)
@@ -75,7 +75,7 @@ def classify_frames(frames: DataFrame, acks: DataFrame) -> DataFrame:
     joined = join_small(f, acks.select("conn_id", "ack_seq", "status", "subscription_id"), ["conn_id"], "left")
     v = F.try_parse_json(F.col("frame"))
     parsed = joined.withColumn("_v", v)
-    is_object = F.col("_v").isNotNull() & opens_object(F.col("frame"))
+    is_object = F.col("_v").isNotNull() & opens_object(F.col("frame")) & is_one_json_value(F.col("frame"))
     params = F.variant_get(F.col("_v"), "$.params", "variant")
     sub = F.variant_get(F.col("_v"), "$.params.subscription", "variant")
     res = F.variant_get(F.col("_v"), "$.params.result", "variant")
@@ -95,15 +95,12 @@ def classify_frames(frames: DataFrame, acks: DataFrame) -> DataFrame:
         .when(~has_result, "no_result")
     )
     classified = parsed.select("conn_id", "seq", "received_at", "frame", reason.alias("reason"), "_v")
+    result = F.variant_get(F.col("_v"), "$.params.result", "variant")
+    # Objects are passed on as they were sent: reading them into numbers would round large ones.
+    sent = F.from_json("frame", "params struct<result: string>")["params"]["result"]
+    log = F.when(F.schema_of_variant(result) == "STRING", F.to_json(result)).otherwise(sent)
     return classified.select(
-        "conn_id",
-        "seq",
-        "received_at",
-        "frame",
-        "reason",
-        F.when(F.col("reason").isNull(), F.to_json(F.variant_get(F.col("_v"), "$.params.result", "variant"))).alias(
-            "log"
-        ),
+        "conn_id", "seq", "received_at", "frame", "reason", F.when(F.col("reason").isNull(), log).alias("log")
     )
 
 

@@ -4,7 +4,7 @@ A message is one UTF-8 JSON log object. Readers take six fields with a fixed
 schema and ignore the rest; a payload that is not one JSON object yields six
 NULLs but keeps its row. The parse runs once per message (``inline`` over a
 one-element array stops Catalyst from copying ``from_json`` into every field
-reference), and a corrupt-record column tells whole objects from truncated text,
+reference), and a frame around the text tells one whole object from anything else,
 so partial results of a broken payload never leak into the fields.
 """
 
@@ -16,23 +16,30 @@ from pyspark.sql import types as T
 
 from ledgerflow.constants import LOG_FIELDS
 
-_BAD = "_corrupt"
+# The six log fields and the retraction flag, each as its JSON text, so no type can spoil the others.
+LOG_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in (*LOG_FIELDS, "removed")])
 
-# The six log fields, the retraction flag (as text) and the corrupt-record slot.
-PARSE_SCHEMA = T.StructType(
-    [
-        T.StructField("address", T.StringType()),
-        T.StructField("blockNumber", T.StringType()),
-        T.StructField("transactionHash", T.StringType()),
-        T.StructField("logIndex", T.StringType()),
-        T.StructField("topics", T.ArrayType(T.StringType())),
-        T.StructField("data", T.StringType()),
-        T.StructField("removed", T.StringType()),
-        T.StructField(_BAD, T.StringType()),
-    ]
-)
+# JSON as its standard has it: no single quotes, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD}
+
+def _framed(text: Column) -> Column:
+    """``text`` inside an object that is whole only if the text is one complete JSON value."""
+    return F.concat(F.lit('{"_v":['), text, F.lit('],"_end":true}'))
+
+
+def _frame_schema(value: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("_v", T.ArrayType(value)), T.StructField("_end", T.BooleanType())])
+
+
+def _whole(values: Column, end: Column) -> Column:
+    return F.coalesce(end & (F.size(values) == 1), F.lit(False))
+
+
+def is_one_json_value(text: Column) -> Column:
+    """True when ``text`` is exactly one JSON value with nothing but white space around it."""
+    framed = F.from_json(_framed(text), _frame_schema(T.StringType()), STRICT_JSON)
+    return _whole(framed["_v"], framed["_end"])
 
 
 # The four characters JSON allows around a value.
@@ -55,18 +62,16 @@ def parse_log_text(df: DataFrame, text: str) -> DataFrame:
     ``is_object`` is true when the text is one whole JSON object. Otherwise all
     six fields are NULL, whatever a lenient parser could salvage.
     """
-    parsed = df.select("*", F.inline(F.array(F.from_json(F.col(text), PARSE_SCHEMA, _PARSE_OPTIONS))))
-    is_object = (
-        F.col(_BAD).isNull()
-        & F.col(text).isNotNull()
-        & opens_object(F.col(text))
-    )
-    fields = [F.when(F.col("is_object"), F.col(f)).alias(f) for f in LOG_FIELDS]
+    parsed = df.select("*", F.inline(F.array(F.from_json(_framed(F.col(text)), _frame_schema(LOG_SCHEMA), STRICT_JSON))))
+    is_object = F.coalesce(_whole(F.col("_v"), F.col("_end")) & opens_object(F.col(text)), F.lit(False))
+    item = F.get("_v", F.lit(0))
+    read = {f: F.from_json(item[f], "array<string>") if f == "topics" else item[f] for f in LOG_FIELDS}
+    fields = [F.when(F.col("is_object"), value).alias(f) for f, value in read.items()]
     keep = list(df.columns)
     return parsed.withColumn("is_object", is_object).select(
         *keep,
         *fields,
-        (F.col("is_object") & (F.col("removed") == "true")).alias("removed_flag"),
+        (F.col("is_object") & (item["removed"] == "true")).alias("removed_flag"),
         "is_object",
     )
 

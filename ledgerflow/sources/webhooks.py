@@ -2,9 +2,8 @@
 
 Bodies are forwarded whole: an envelope or an array of logs stays one message,
 neither unwrapped nor checked against a schema. A body counts as JSON when it
-parses as one value; surrounding white space is allowed, and text after the
-value (which a lenient parser would skip) is refused by checking that the body
-closes the way it opens.
+parses as exactly one value with nothing but white space around it, and is passed
+on as it was sent.
 """
 
 from __future__ import annotations
@@ -12,23 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A JSON scalar written alone: a number, true, false or null.
-_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-
+from ledgerflow.sources.messages import JSON_WHITESPACE, is_one_json_value
 
 def json_value(body: Column) -> Column:
-    """The body re-encoded as compact JSON text, or NULL when it is not one JSON value."""
-    text = F.regexp_replace(body, r"^\s+|\s+$", "")
-    first = F.substring(text, 1, 1)
-    last = F.substring(text, -1, 1)
-    closes = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(text) >= 2))
-        .otherwise(text.rlike(_JSON_SCALAR))
-    )
-    parsed = F.try_parse_json(text)
-    return F.when(closes & parsed.isNotNull(), F.to_json(parsed))
+    """The body without white space around it, or NULL when it is not exactly one JSON value."""
+    return F.when(is_one_json_value(body), F.btrim(body, F.lit(JSON_WHITESPACE)))
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:

@@ -63,29 +63,39 @@ class IngestRun:
     checkpoint: str
     counts_path: str
     fail_after_write: set[int] = field(default_factory=set)
-    # Opt-in bound on the stored-key check (blocks around each batch); None checks all history.
-    block_margin: int | None = None
 
 
 class SimulatedCrash(RuntimeError):
     """Raised on purpose after a batch is written but before it is committed."""
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the stream that ``checkpoint`` belongs to, which it keeps across restarts."""
+    text = spark.read.text(f"{checkpoint}/metadata")
+    return text.select(F.get_json_object("value", "$.id")).first()[0]
+
+
 def ingest_handler(spark: SparkSession, run: IngestRun) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function: load the batch, record its size; an empty batch writes nothing."""
+    """The ``foreachBatch`` function: load the batch, record its size; an empty batch writes nothing.
+
+    Batches are stored under the stream's id and their number, so several streams
+    can fill one table and a replayed batch replaces only itself.
+    """
+    stream: list[str] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if not stream:
+            stream.append(query_id(spark, run.checkpoint))
+        key = f"{stream[0]}-{batch_id}"
         # One processing time for every row of the batch.
         normalized = normalized_messages(batch, load_time())
-        report = load_events(
-            spark, normalized, run.store, str(batch_id), ARRIVAL_ORDER, MESSAGE_ID, block_margin=run.block_margin
-        )
+        report = load_events(spark, normalized, run.store, key, ARRIVAL_ORDER, MESSAGE_ID)
         if report.messages == 0:
             return
         # The loader's first pass counted the batch; no extra scan is needed.
         spark.createDataFrame([(batch_id, report.messages)], "batch_id bigint, rows bigint").write.mode(
             "overwrite"
-        ).parquet(f"{run.counts_path}/batch={batch_id}")
+        ).parquet(f"{run.counts_path}/batch={key}")
         if batch_id in run.fail_after_write:
             run.fail_after_write.discard(batch_id)
             raise SimulatedCrash(f"stopped after writing batch {batch_id}, before its commit")

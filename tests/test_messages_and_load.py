@@ -138,16 +138,26 @@ def test_signature_case_does_not_matter_for_transfers(spark):
     assert len(got) == 1 and got[0].contract_address == "0xabc" and got[0].amount == "7"
 
 
-def test_block_margin_limits_the_stored_scan(spark):
-    stored_tx = "0x" + "aa" * 32
-    seed = [raw_row(10, addr(9), 1000, stored_tx, 1, addr(1), addr(2), 5),
-            raw_row(11, addr(9), 10, "0x" + "bb" * 32, 0, addr(1), addr(2), 5)]
-    payloads = [log(tx=stored_tx, index=1, block=1001), log(tx="0x" + "bb" * 32, index=0, block=1002)]
-    df = spark.createDataFrame(message_rows(payloads), MESSAGE_SCHEMA)
-    exact = _store(spark, seed, "margin-exact")
-    r1 = load_events(spark, normalized_messages(df, load_time()), exact, "b", ARRIVAL_ORDER, MESSAGE_ID)
-    assert (r1.already_stored, r1.stored) == (2, 0)
-    near = _store(spark, seed, "margin-near")
-    r2 = load_events(spark, normalized_messages(df, load_time()), near, "b", ARRIVAL_ORDER, MESSAGE_ID, block_margin=100)
-    # The copy stored 990 blocks away is outside the margin, so only the nearby one is caught.
-    assert (r2.already_stored, r2.stored) == (1, 1)
+def test_a_log_sent_again_a_million_blocks_later_is_stored_once(spark):
+    tx = "0x" + "aa" * 32
+    store = _store(spark, [raw_row(10, addr(9), 1000, tx, 1, addr(1), addr(2), 5)], "resent")
+    df = spark.createDataFrame(message_rows([log(tx=tx, index=1, block=1_001_000)]), MESSAGE_SCHEMA)
+    report = load_events(spark, normalized_messages(df, load_time()), store, "b", ARRIVAL_ORDER, MESSAGE_ID)
+    assert (report.already_stored, report.stored) == (1, 0)
+    assert store.read(spark).count() == 1
+
+
+def test_json_is_read_strictly_and_passed_on_unchanged(spark):
+    from ledgerflow.sources.frames import subscription_acks
+    from ledgerflow.sources.messages import parse_messages
+    from ledgerflow.sources.webhooks import json_value
+
+    bad = ['{"address":"0xa"} junk', '{"address":"0xa"} {"b":2}', "{'address':'0xa'}", '{"address":NaN}', '{"a":1},{"b":2}', "", "[1", "1 2"]
+    good = ['{"address":"0xa","topics":"text"}', '{"address":"0xa","topics":{"b":1}}', '{"address":"0xa","n":%d}' % 2**256]
+    rows = [(0, i, v.encode()) for i, v in enumerate(bad + good)]
+    messages = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    assert [r.address for r in parse_messages(messages).orderBy("offset").collect()] == [None] * len(bad) + ["0xa"] * 3
+    values = messages.orderBy("offset").select(json_value(messages["value"].cast("string")).alias("v")).collect()
+    assert [r.v for r in values] == [None] * len(bad) + good
+    frames = spark.createDataFrame([("c", 0, None, '{"result":"0xs"} junk')], "conn_id string, seq long, received_at timestamp, frame string")
+    assert subscription_acks(frames).first().status == "unknown"
