@@ -201,7 +201,8 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition(F.col("path")).mapInArrow(run, RECORD_SCHEMA)
+    # A number is given so that Spark doesn't join the short list of paths into one task.
+    return archives.select("path").repartition(max(1, archives.count())).mapInArrow(run, RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
