@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.storage import stored
 from ledgerflow.llm.words import slices
 
 ORDER = 4
@@ -168,9 +169,10 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
                 columns = [pa.array([name] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(times)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "times"])
 
-    counts = source.mapInArrow(count, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times"))
+    found = source.mapInArrow(count, "lang string, gram long, times long")
+    counts = stored(found.groupBy("lang", "gram").agg(F.sum("times").alias("times")))  # the texts are read once for all languages
     rows = []
-    for (name,) in source.select("lang").distinct().collect():
+    for (name,) in counts.select("lang").distinct().collect():
         top = counts.where(F.col("lang") == name).orderBy(F.desc("times"), "gram").limit(MODEL_GRAMS)
         table = top.select("gram", "times").toArrow()
         if table.num_rows:
