@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
-from ledgerflow.llm.words import mix, slices, window_hashes, window_starts, words_of
+from ledgerflow.llm.words import mix, release_memory, slices, window_hashes, window_starts, words_of
 from ledgerflow.operators.graph import connected_components
 
 # Ratio between the bounds of neighbouring size classes.
@@ -204,6 +204,8 @@ def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             held.append(batch.slice(a, b - a))
     if held:
         yield pa.Table.from_batches(held)
+    del held
+    release_memory()
 
 
 def similar_documents(

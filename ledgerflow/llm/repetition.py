@@ -4,7 +4,7 @@ Repetition is measured on a suffix array of each text's words. Neighbouring
 suffixes with a common prefix form the intervals that stand for the maximal
 repeated passages; the union of their spans gives the share of the text that is
 repeated, the deepest interval the longest repeat. Texts are sorted together, a
-slice of a few megabytes at a time: words carry their text's number, so passages
+slice of about a megabyte at a time: words carry their text's number, so passages
 of different texts never match.
 """
 
@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm.words import Words, covered, mix, slices, utf8, words_of
 
+# Texts are sorted together in slices of about this many bytes.
+SORTED_BYTES = 1_000_000
+
 _SYMBOL = np.zeros(256, dtype=np.int64)
 _SYMBOL[list(b"#*$%&|<>")] = 1
 
@@ -146,7 +149,7 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SORTED_BYTES):
             found = measure(batch.column("text"), rules)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(v) for v in found.values())], ["doc_id", *found]
@@ -164,7 +167,7 @@ def keep_good(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -
     """The rows of ``docs`` that pass the rules, all columns unchanged."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, SORTED_BYTES):
             yield batch.filter(pa.array(measure(batch.column(text_col), rules)["kept"]))
 
     return docs.mapInArrow(run, docs.schema)

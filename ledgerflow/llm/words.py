@@ -8,6 +8,7 @@ the operators that compare word sequences.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -85,6 +86,18 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on between stages, and what their allocators hold back is
+    missing to the rest of the executor.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text at most, keeping texts whole."""
     for batch in batches:
@@ -94,6 +107,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+        del batch
+        release_memory()
 
 
 def _hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
