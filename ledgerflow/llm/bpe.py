@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerflow.llm.storage import bound_batches
 from ledgerflow.llm.words import slices
 
 VOCABULARY = "word_bpe_49k.json"
@@ -237,6 +238,7 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
 
+    bound_batches(docs.sparkSession)
     source = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
     return source.mapInArrow(run, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 

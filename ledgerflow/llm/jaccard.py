@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import bound_batches, stored
 from ledgerflow.llm.words import mix, release_memory, slices, window_hashes, window_starts, words_of
 from ledgerflow.operators.graph import connected_components
 
@@ -218,6 +218,7 @@ def similar_documents(
     links. Documents without words have no n-grams and link with nothing. Null
     ids are kept and never name a component of other documents.
     """
+    bound_batches(docs.sparkSession)
     source = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +261,8 @@ def similar_documents(
     members = stored(source.mapInArrow(sets, "doc_id long, n_shingles long, a long, b long"))
     classes = members.where("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("first"))
     signatures = source.mapInArrow(parts, "part long, node long")
-    pairs = signatures.repartition("part").sortWithinPartitions("part", "node").mapInArrow(chains, "src long, dst long").distinct()
+    sharing = signatures.repartition("part").sortWithinPartitions("part", "node").mapInArrow(chains, "src long, dst long")
+    pairs = stored(sharing.distinct())  # read more than once below
     blocks = connected_components(pairs).select(F.col("vertex").alias("a"), F.col("component").alias("block"))
     chosen = classes.where(F.col("first").isNotNull()).join(blocks, "a").select("first", "block")
     near = (

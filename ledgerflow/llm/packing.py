@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.bpe import encoded, vocabulary_path
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import bound_batches, stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
@@ -115,6 +115,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int, id_col: str = "doc_i
                 [batch.column("doc_id").take(pa.array(row, pa.int64())), *columns], ["doc_id", "piece", "start", "length", "ids_crc32"]
             )
 
+    bound_batches(docs.sparkSession)
     source = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")

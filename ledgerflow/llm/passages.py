@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.storage import bound_batches
 from ledgerflow.llm.words import Words, covered, mix, slices, window_hashes, window_starts, words_of
 
 # Words of a phrase. The automaton reads words as 21-bit numbers, three to a BIGINT.
@@ -205,6 +206,7 @@ def drop_repeated_passages(
     copy of a passage goes, also within one document. Repeated rows are copies of each
     other. A column already named as ``report`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     columns = [c for c in docs.columns if c != report]
     keyed = docs.select(*columns, F.xxhash64(text_col).alias("_text"))
     found = repeated_windows(keyed.select("_text", F.col(text_col).alias("text")), window)

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.llm.storage import bound_batches
 from ledgerflow.llm.words import Words, covered, mix, slices, utf8, words_of
 
 # Texts are sorted together in slices of about this many bytes.
@@ -155,6 +156,7 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 [batch.column("doc_id"), *(pa.array(v) for v in found.values())], ["doc_id", *found]
             )
 
+    bound_batches(docs.sparkSession)
     source = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
@@ -170,6 +172,7 @@ def keep_good(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -
         for batch in slices(batches, text_col, SORTED_BYTES):
             yield batch.filter(pa.array(measure(batch.column(text_col), rules)["kept"]))
 
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(run, docs.schema)
 
 

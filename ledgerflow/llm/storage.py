@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import checkpoint_root
 
+# Rows alone do not bound a batch of texts: 10,000 of them can take a large part of an executor's memory.
+BATCH_BYTES = 3_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python workers in batches of a few megabytes at most."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def fresh_folder(spark: SparkSession) -> str:
     """A new folder name under the session's checkpoint directory."""
