@@ -33,6 +33,8 @@ CLASS_RATIO = 1.3
 # Regions up to this many sets are joined directly; larger ones are split around so many pivots.
 REGION_SETS = 128
 PIVOTS = 8
+# N-grams compared in one step; bounds the memory of a comparison, not its reach.
+GRAMS_AT_ONCE = 1 << 20
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +128,11 @@ class Region:
 
     def __init__(self, grams: np.ndarray, bounds: np.ndarray, percent: int):
         self.bounds, self.sizes, self.percent = bounds, np.diff(bounds), percent
-        self.universe, self.ids = np.unique(grams, return_inverse=True)
+        universe = np.unique(grams)
+        self.mark = np.zeros(len(universe), dtype=bool)
+        self.ids = np.empty(len(grams), dtype=np.int32)
+        for a in range(0, len(grams), GRAMS_AT_ONCE):
+            self.ids[a : a + GRAMS_AT_ONCE] = np.searchsorted(universe, grams[a : a + GRAMS_AT_ONCE])
         self.reach = 1 - percent / 100 + 1e-9
         self.parent = np.arange(len(self.sizes))
 
@@ -138,12 +144,21 @@ class Region:
 
     def shared(self, one: int, members: np.ndarray) -> np.ndarray:
         """Number of elements that each member has in common with set ``one``."""
-        mark = np.zeros(len(self.universe), dtype=np.int64)
-        mark[self.ids[self.bounds[one] : self.bounds[one + 1]]] = 1
-        length = self.sizes[members]
-        first = np.cumsum(length) - length
-        inner = np.arange(int(length.sum())) + np.repeat(self.bounds[members] - first, length)
-        return np.add.reduceat(mark[self.ids[inner]], first)
+        own = self.ids[self.bounds[one] : self.bounds[one + 1]]
+        self.mark[own] = True
+        out = np.empty(len(members), dtype=np.int64)
+        ends = np.cumsum(self.sizes[members])
+        at = 0
+        while at < len(members):
+            done = int(ends[at - 1]) if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, done + GRAMS_AT_ONCE, side="right")))
+            length = self.sizes[members[at:to]]
+            first = np.cumsum(length) - length
+            inner = np.arange(int(length.sum())) + np.repeat(self.bounds[members[at:to]] - first, length)
+            out[at:to] = np.add.reduceat(self.mark[self.ids[inner]], first, dtype=np.int64)
+            at = to
+        self.mark[own] = False
+        return out
 
     def distance(self, one: int, members: np.ndarray) -> np.ndarray:
         shared = self.shared(one, members)
@@ -189,22 +204,32 @@ class Region:
                     rest, away = rest[stays], away[stays]
 
 
-def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows of each key in turn, from batches sorted by it."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+def sets_by_block(
+    batches: Iterator[pa.RecordBatch], words: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, n-grams and bounds of the sets of each block in turn, from batches sorted by block.
+
+    Texts are let go slice by slice; of a large block only the hashes are held.
+    """
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    block = None
+
+    def gathered() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, grams, sizes = (np.concatenate(part) for part in zip(*held, strict=True))
+        held.clear()
+        return ids, grams, np.concatenate(([0], np.cumsum(sizes)))
+
+    for batch in slices(batches, "text"):
+        grams, bounds = shingle_sets(batch.column("text"), words)
+        ids, blocks = (batch.column(c).to_numpy().copy() for c in ("doc_id", "block"))
+        cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
         for a, b in zip(cuts, cuts[1:], strict=False):
-            if held and held[0].column(key)[0].as_py() != keys[a]:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
+            if held and blocks[a] != block:
+                yield gathered()
+            block = blocks[a]
+            held.append((ids[a:b], grams[bounds[a] : bounds[b]].copy(), np.diff(bounds[a : b + 1])))
     if held:
-        yield pa.Table.from_batches(held)
-    del held
+        yield gathered()
     release_memory()
 
 
@@ -248,12 +273,10 @@ def similar_documents(
             last = rows[:, -1:]
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in by_key(batches, "block"):
-            grams, bounds = shingle_sets(block.column("text").combine_chunks(), words)
+        for ids, grams, bounds in sets_by_block(batches, words):
             region = Region(grams, bounds, percent)
-            region.join(np.arange(block.num_rows))
-            root = np.array([region.root(i) for i in range(block.num_rows)])
-            ids = block.column("doc_id").to_numpy()
+            region.join(np.arange(len(ids)))
+            root = np.array([region.root(i) for i in range(len(ids))])
             smallest = np.full(len(root), np.iinfo(np.int64).max)
             np.minimum.at(smallest, root, ids)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(smallest[root])], ["first", "component"])

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.jaccard import by_key
 from ledgerflow.llm.storage import stored
+from ledgerflow.llm.words import release_memory
 from ledgerflow.operators.graph import connected_components
 
 PASSES = 12
@@ -25,6 +25,25 @@ NEIGHBOURS = 24
 SIGNS = 62
 
 
+def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows of each key in turn, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            if held and held[0].column(key)[0].as_py() != keys[a]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(a, b - a))
+    if held:
+        yield pa.Table.from_batches(held)
+    del held
+    release_memory()
+
+
 def unit_rows(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Vectors of ``size`` components in double precision at length one, and which rows are such vectors."""
     lengths = column.value_lengths().fill_null(-1).to_numpy()
