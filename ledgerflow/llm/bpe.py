@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerflow.llm.storage import bound_batches
-from ledgerflow.llm.words import slices
+from ledgerflow.llm.words import MEMOS, slices
 
 VOCABULARY = "word_bpe_49k.json"
 # The same for many ASCII words at once, one a line.
@@ -35,7 +35,7 @@ _PLAIN_LINES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|\n|[^a-z0-9\n]+
 # Stands for a pair of symbols that never merges.
 NEVER = np.iinfo(np.int64).max
 # Each of the two memos is emptied when it holds this many entries (about 170 bytes each).
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 600_000
 
 # Words of printable ASCII and the letters U+00C0 to U+00FF, which need no general normaliser.
 _PLAIN = re.compile(rb"(?:[!-~]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
@@ -98,6 +98,7 @@ class WordEncoder:
             self.inner[ord(c)], self.final[ord(c)] = self.vocab[c], self.vocab[c + self.suffix]
         self.memo: dict[bytes, bytes] = {}
         self.piece_memo: dict[str | int, bytes] = {}
+        MEMOS.extend((self.memo, self.piece_memo))
 
     def _pieces(self, word: bytes) -> list[str | int]:
         """The units BPE works on, or ids of special tokens, of one run without blanks."""
@@ -224,7 +225,7 @@ class WordEncoder:
 def encoded(batches: Iterator[pa.RecordBatch], path: str, text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with the ids of their texts."""
     encoder = WordEncoder.load(path)
-    for batch in slices(batches, text):
+    for batch in slices(batches, text, keep_memos=True):
         yield batch, encoder.encode(batch.column(text).cast(pa.large_binary()).to_pylist())
 
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 
 # Texts are processed in slices of about this many bytes; one longer text is a slice of its own.
 SLICE_BYTES = 3_000_000
+# Memos that operators keep in this worker between tasks; tasks of other operators empty them first.
+MEMOS: list[dict] = []
 # Bytes hashed at a time (the size of the power tables).
 _SPAN = 1 << 20
 
@@ -98,8 +100,15 @@ def release_memory() -> None:
         trim(0)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``limit`` bytes of text at most, keeping texts whole."""
+def slices(
+    batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES, keep_memos: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``limit`` bytes of text at most, keeping texts whole.
+
+    Only tasks that use the worker's memos keep them; others need the memory.
+    """
+    for memo in () if keep_memos else MEMOS:
+        memo.clear()
     for batch in batches:
         bounds, _ = utf8(batch.column(text))
         at = 0
