@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.constants import ZERO_ADDRESS
 from ledgerflow.functions.bignum import amount_limbs, limbs_order_key, limbs_to_text, sum_limbs
+from ledgerflow.operators.decode import is_transfer
 from ledgerflow.operators.scan import running_sums
 
 
@@ -97,16 +98,13 @@ def contract_volume(transfers: DataFrame) -> DataFrame:
     )
 
 
-def block_activity(events: DataFrame, transfers: DataFrame) -> DataFrame:
+def block_activity(events: DataFrame) -> DataFrame:
     """Per stored block: logs, transactions, emitting contracts and decoded transfers."""
-    logs = events.groupBy("block_number").agg(
+    return events.groupBy("block_number").agg(
         F.count(F.lit(1)).alias("logs"),
         F.count_distinct("transaction_hash").alias("transactions"),
         F.count_distinct(F.lower("contract_address")).alias("contracts"),
-    )
-    moved = transfers.groupBy("block_number").agg(F.count(F.lit(1)).alias("transfers"))
-    return logs.join(moved, "block_number", "left").select(
-        "block_number", "logs", "transactions", "contracts", F.coalesce("transfers", F.lit(0)).alias("transfers")
+        F.count_if(is_transfer()).alias("transfers"),
     )
 
 
@@ -160,20 +158,16 @@ def address_activity(transfers: DataFrame) -> DataFrame:
     )
 
 
-def transaction_log_counts(events: DataFrame, transfers: DataFrame) -> DataFrame:
+def transaction_log_counts(events: DataFrame) -> DataFrame:
     """Per stored transaction: logs, transfers, contracts, log index span, first block."""
-    logs = events.groupBy("transaction_hash").agg(
+    return events.groupBy("transaction_hash").agg(
         F.count(F.lit(1)).alias("logs"),
+        F.count_if(is_transfer()).alias("transfers"),
         F.count_distinct(F.lower("contract_address")).alias("contracts"),
         F.min("log_index").alias("min_log_index"),
         F.max("log_index").alias("max_log_index"),
         F.min("block_number").alias("block_number"),
     )
-    moved = transfers.groupBy("transaction_hash").agg(F.count(F.lit(1)).alias("transfers"))
-    return logs.join(moved, "transaction_hash", "left").select(
-        "transaction_hash", "logs", F.coalesce("transfers", F.lit(0)).alias("transfers"), "contracts",
-        "min_log_index", "max_log_index", "block_number",
-    )
 
 
 def counterparty_pairs(transfers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ single projection: no shuffle, no Python, and malformed input gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.constants import TRANSFER_SIGNATURE
@@ -46,21 +46,25 @@ def decode_amounts(events: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFr
     )
 
 
-def transfers(events: DataFrame) -> DataFrame:
-    """Genuine token transfers: transfer signature and a fully decoded sender, recipient, amount.
-
-    Addresses are lower-cased so that analytics group them regardless of how a
-    node cased them. The signature filter runs before decoding.
-    """
+def is_transfer() -> Column:
+    """True for logs that :func:`transfers` keeps; reads the raw fields and decodes nothing."""
     # The amount is NULL exactly when the payload holds no whole word; testing
     # that directly keeps the decoder out of the filter.
-    kept = events.where(
+    return (
         (F.lower(F.col("event_signature")) == TRANSFER_SIGNATURE)
         & (F.length(F.split_part(F.col("topics"), F.lit(","), F.lit(2))) >= 42)
         & (F.length(F.split_part(F.col("topics"), F.lit(","), F.lit(3))) >= 42)
         & has_payload_word("raw_data")
     )
-    decoded = with_uint256(kept, "raw_data", "amount")
+
+
+def transfers(events: DataFrame) -> DataFrame:
+    """Genuine token transfers: transfer signature and a fully decoded sender, recipient, amount.
+
+    Addresses are lower-cased so that analytics group them regardless of how a
+    node cased them. The signature filter runs before decoding.
+    """
+    decoded = with_uint256(events.where(is_transfer()), "raw_data", "amount")
     return decoded.select(
         "id",
         F.lower(F.col("contract_address")).alias("contract_address"),

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.constants import MESSAGE_TOPIC, TRANSFER_SIGNATURE
+from ledgerflow.constants import LOG_KEY, MESSAGE_TOPIC, TRANSFER_SIGNATURE
 from ledgerflow.operators.joins import join_small, materialize
 from ledgerflow.operators.normalize import normalize_logs
 from ledgerflow.plans.store import LogStore, load_events, work_dir
 from ledgerflow.plans.stored import watch_set
-from ledgerflow.plans.topic import load_time
+from ledgerflow.plans.topic import load_time, normalized_messages, valid_messages
 from ledgerflow.sources import frames as FR
 from ledgerflow.sources import tables
 from ledgerflow.sources import webhooks as WH
@@ -143,3 +143,30 @@ def collectors_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     normalized = normalize_logs(parsed, load_time())
     load_events(spark, normalized, store, "collectors-0", ("received_at", "source", "source_id"), ("source", "source_id"))
     return store.read(spark)
+
+
+def reconcile_routes(routes: dict[str, DataFrame], stored: DataFrame) -> DataFrame:
+    """One row per log key: how many valid logs each route holds, and whether the key is stored.
+
+    ``routes`` maps a name to normalised messages. One aggregate, combined in
+    every task first, covers all routes, so no key depends on another route.
+    """
+    found = stored.select(*LOG_KEY, F.lit("stored").alias("_route"))
+    for name, normalized in routes.items():
+        found = found.unionByName(valid_messages(normalized).select(*LOG_KEY, F.lit(name).alias("_route")))
+    return found.groupBy(*LOG_KEY).agg(
+        *(F.count_if(F.col("_route") == name).alias(name) for name in routes),
+        F.bool_or(F.col("_route") == "stored").alias("stored"),
+    )
+
+
+def route_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logs on the subscription, webhook and topic routes and in the stored table, key by key."""
+    subscribed = FR.subscription_logs(tables.subscription_frames(spark, data_dir)).select(F.col("log").alias("payload"))
+    posted = WH.webhook_messages(tables.webhook_requests(spark, data_dir)).select(F.col("value").alias("payload"))
+    routes = {
+        "subscription": normalize_logs(parse_log_text(subscribed, "payload")),
+        "webhook": normalize_logs(parse_log_text(posted, "payload")),
+        "topic": normalized_messages(tables.log_messages(spark, data_dir)),
+    }
+    return reconcile_routes(routes, tables.raw_events(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.constants import TRANSFER_SIGNATURE, ZERO_ADDRESS
 from ledgerflow.functions.hexcodec import has_payload_word, topic_address
 from ledgerflow.functions.sqlfuncs import register_decoders, register_staging_view
+from ledgerflow.operators import abi, daily
 from ledgerflow.operators import analytics as A
 from ledgerflow.operators import decode as D
 from ledgerflow.operators.joins import join_small, materialize
@@ -79,8 +80,7 @@ def contract_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs, transactions, contracts and transfers per stored block."""
-    raw = tables.raw_events(spark, data_dir)
-    return A.block_activity(raw, D.transfers(raw))
+    return A.block_activity(tables.raw_events(spark, data_dir))
 
 
 def top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +100,7 @@ def address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored transaction: logs, transfers, contracts, log index span, block."""
-    raw = tables.raw_events(spark, data_dir)
-    return A.transaction_log_counts(raw, D.transfers(raw))
+    return A.transaction_log_counts(tables.raw_events(spark, data_dir))
 
 
 def counterparty_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +123,21 @@ def block_window_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.block_window_volume(_transfers(spark, data_dir))
 
 
+def daily_transfer_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers and exact volume per contract and UTC day of block time."""
+    return daily.daily_transfer_volume(_transfers(spark, data_dir), tables.blocks(spark, data_dir))
+
+
+def holder_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a token's new addresses come back on later days, by the day of their first transfer."""
+    return daily.holder_retention(_transfers(spark, data_dir), tables.blocks(spark, data_dir))
+
+
+def abi_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored logs of every event kind as named, typed parameters."""
+    return abi.decode_events(tables.raw_events(spark, data_dir), abi.KNOWN_EVENTS, abi.COMMON_LAYOUT)
+
+
 def transfer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfer-signature logs that decode badly or look odd, with the first issue found.
 
@@ -274,10 +288,11 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str, share: float = HEAV
     memory per task stays bounded and the counts are exact.
     """
     t = _transfers(spark, data_dir)
-    per_sender = t.groupBy("contract_address", F.col("from_address").alias("sender")).agg(
-        F.count(F.lit(1)).alias("transfers_est")
+    # Written once; the contracts' totals add up the senders' counts.
+    per_sender = materialize(
+        t.groupBy("contract_address", F.col("from_address").alias("sender")).agg(F.count(F.lit(1)).alias("transfers_est"))
     )
-    totals = materialize(t.groupBy("contract_address").agg(F.count(F.lit(1)).alias("_n")))
+    totals = materialize(per_sender.groupBy("contract_address").agg(F.sum("transfers_est").alias("_n")))
     # One row per contract: broadcast when small, so a hot contract's senders are not shuffled to one task.
     joined = join_small(per_sender, totals, ["contract_address"])
     return joined.where(F.col("transfers_est") >= F.lit(share) * F.col("_n")).select(

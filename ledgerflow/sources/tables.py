@@ -15,6 +15,7 @@ SUBSCRIPTION_FRAMES = "subscription_frames"
 WEBHOOK_REQUESTS = "webhook_requests"
 WATCHED_CONTRACTS = "watched_contracts"
 EVENTS = "events"
+BLOCKS = "blocks"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -50,3 +51,8 @@ def webhook_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def watched_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's contract watch list."""
     return read_table(spark, data_dir, WATCHED_CONTRACTS)
+
+
+def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time of each block."""
+    return read_table(spark, data_dir, BLOCKS)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,7 @@ class IngestRun:
     checkpoint: str
     counts_path: str
     fail_after_write: set[int] = field(default_factory=set)
+    latency_path: str | None = None
 
 
 class SimulatedCrash(RuntimeError):
@@ -75,6 +76,23 @@ def query_id(spark: SparkSession, checkpoint: str) -> str:
     return text.select(F.get_json_object("value", "$.id")).first()[0]
 
 
+def batch_latency(batch: DataFrame, ingested_at: Column, batch_id: int) -> DataFrame:
+    """How long the messages of one micro-batch waited between creation and ingestion, in microseconds."""
+    lag = F.unix_micros(ingested_at) - F.unix_micros("timestamp")
+    return batch.agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("timestamp").alias("oldest_created"),
+        F.max("timestamp").alias("newest_created"),
+        F.min(lag).alias("min_lag_us"),
+        F.max(lag).alias("max_lag_us"),
+        F.avg(lag).alias("mean_lag_us"),
+    ).select(
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        ingested_at.alias("ingested_at"),
+        "messages", "oldest_created", "newest_created", "min_lag_us", "max_lag_us", "mean_lag_us",
+    )
+
+
 def ingest_handler(spark: SparkSession, run: IngestRun) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function: load the batch, record its size; an empty batch writes nothing.
 
@@ -88,7 +106,8 @@ def ingest_handler(spark: SparkSession, run: IngestRun) -> Callable[[DataFrame,
             stream.append(query_id(spark, run.checkpoint))
         key = f"{stream[0]}-{batch_id}"
         # One processing time for every row of the batch.
-        normalized = normalized_messages(batch, load_time())
+        stamp = load_time()
+        normalized = normalized_messages(batch, stamp)
         report = load_events(spark, normalized, run.store, key, ARRIVAL_ORDER, MESSAGE_ID)
         if report.messages == 0:
             return
@@ -96,6 +115,8 @@ def ingest_handler(spark: SparkSession, run: IngestRun) -> Callable[[DataFrame,
         spark.createDataFrame([(batch_id, report.messages)], "batch_id bigint, rows bigint").write.mode(
             "overwrite"
         ).parquet(f"{run.counts_path}/batch={key}")
+        if run.latency_path:
+            batch_latency(batch, stamp, batch_id).write.mode("overwrite").parquet(f"{run.latency_path}/batch={key}")
         if batch_id in run.fail_after_write:
             run.fail_after_write.discard(batch_id)
             raise SimulatedCrash(f"stopped after writing batch {batch_id}, before its commit")
@@ -174,6 +195,14 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_counts_of(spark, run)
 
 
+def stream_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch of the ingestion stream: its size and its messages' lag, to choose a trigger."""
+    run = _ingest_run(spark, data_dir, "load-latency")
+    run.latency_path = f"{run.checkpoint.removesuffix('checkpoint')}latency"
+    run_ingest(spark, _topic(spark, data_dir), run)
+    return spark.read.parquet(run.latency_path).drop("batch")
+
+
 # ------------------------------------------------------------ continuous decoding
 
 
