@@ -98,7 +98,6 @@ class WordEncoder:
             self.inner[ord(c)], self.final[ord(c)] = self.vocab[c], self.vocab[c + self.suffix]
         self.memo: dict[bytes, bytes] = {}
         self.piece_memo: dict[str | int, bytes] = {}
-        MEMOS.extend((self.memo, self.piece_memo))
 
     def _pieces(self, word: bytes) -> list[str | int]:
         """The units BPE works on, or ids of special tokens, of one run without blanks."""
@@ -222,6 +221,9 @@ class WordEncoder:
         return " ".join(map(self.names.__getitem__, ids))
 
 
+MEMOS.append(WordEncoder._loaded)
+
+
 def encoded(batches: Iterator[pa.RecordBatch], path: str, text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with the ids of their texts."""
     encoder = WordEncoder.load(path)

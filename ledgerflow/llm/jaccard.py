@@ -127,12 +127,22 @@ class Region:
     """Sets of one block, with the steps of the metric join."""
 
     def __init__(self, grams: np.ndarray, bounds: np.ndarray, percent: int):
-        self.bounds, self.sizes, self.percent = bounds, np.diff(bounds), percent
-        universe = np.unique(grams)
+        self.sizes, self.percent = np.diff(bounds), percent
+        # N-grams found once in the block are in no intersection; only the others are numbered and held.
+        ordered = np.sort(grams)
+        again = ordered[1:][ordered[1:] == ordered[:-1]]
+        del ordered
+        universe = again[np.concatenate(([True], again[1:] != again[:-1]))] if len(again) else again
+        held, count = [np.zeros(0, dtype=np.int32)], np.zeros(len(self.sizes) + 1, dtype=np.int64)
+        for a in range(0, len(grams) if len(universe) else 0, GRAMS_AT_ONCE):
+            part = grams[a : a + GRAMS_AT_ONCE]
+            place = np.minimum(np.searchsorted(universe, part), len(universe) - 1).astype(np.int32)
+            known = universe[place] == part
+            held.append(place[known])
+            owner = np.searchsorted(bounds, a + np.flatnonzero(known), side="right")
+            count += np.bincount(owner, minlength=len(count))
+        self.ids, self.bounds = np.concatenate(held), np.cumsum(count)
         self.mark = np.zeros(len(universe), dtype=bool)
-        self.ids = np.empty(len(grams), dtype=np.int32)
-        for a in range(0, len(grams), GRAMS_AT_ONCE):
-            self.ids[a : a + GRAMS_AT_ONCE] = np.searchsorted(universe, grams[a : a + GRAMS_AT_ONCE])
         self.reach = 1 - percent / 100 + 1e-9
         self.parent = np.arange(len(self.sizes))
 
@@ -147,15 +157,18 @@ class Region:
         own = self.ids[self.bounds[one] : self.bounds[one + 1]]
         self.mark[own] = True
         out = np.empty(len(members), dtype=np.int64)
-        ends = np.cumsum(self.sizes[members])
+        length = self.bounds[members + 1] - self.bounds[members]
+        ends = np.cumsum(length)
         at = 0
         while at < len(members):
             done = int(ends[at - 1]) if at else 0
             to = max(at + 1, int(np.searchsorted(ends, done + GRAMS_AT_ONCE, side="right")))
-            length = self.sizes[members[at:to]]
-            first = np.cumsum(length) - length
-            inner = np.arange(int(length.sum())) + np.repeat(self.bounds[members[at:to]] - first, length)
-            out[at:to] = np.add.reduceat(self.mark[self.ids[inner]], first, dtype=np.int64)
+            last = ends[at:to] - done
+            first = last - length[at:to]
+            inner = np.arange(int(last[-1])) + np.repeat(self.bounds[members[at:to]] - first, length[at:to])
+            total = np.zeros(len(inner) + 1, dtype=np.int32)
+            np.cumsum(self.mark[self.ids[inner]], out=total[1:])
+            out[at:to] = total[last] - total[first]
             at = to
         self.mark[own] = False
         return out
@@ -215,9 +228,15 @@ def sets_by_block(
     block = None
 
     def gathered() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, grams, sizes = (np.concatenate(part) for part in zip(*held, strict=True))
-        held.clear()
-        return ids, grams, np.concatenate(([0], np.cumsum(sizes)))
+        ids, sizes = (np.concatenate([part[k] for part in held]) for k in (0, 2))
+        bounds = np.concatenate(([0], np.cumsum(sizes)))
+        grams, at = np.empty(bounds[-1], dtype=np.uint64), 0
+        held.reverse()
+        while held:  # each part is let go once it is copied
+            part = held.pop()[1]
+            grams[at : at + len(part)] = part
+            at += len(part)
+        return ids, grams, bounds
 
     for batch in slices(batches, "text"):
         grams, bounds = shingle_sets(batch.column("text"), words)
@@ -275,6 +294,7 @@ def similar_documents(
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, grams, bounds in sets_by_block(batches, words):
             region = Region(grams, bounds, percent)
+            del grams
             region.join(np.arange(len(ids)))
             root = np.array([region.root(i) for i in range(len(ids))])
             smallest = np.full(len(root), np.iinfo(np.int64).max)

@@ -17,7 +17,7 @@ import pyarrow as pa
 
 # Texts are processed in slices of about this many bytes; one longer text is a slice of its own.
 SLICE_BYTES = 3_000_000
-# Memos that operators keep in this worker between tasks; tasks of other operators empty them first.
+# What operators keep in this worker between tasks; tasks of other operators empty it first.
 MEMOS: list[dict] = []
 # Bytes hashed at a time (the size of the power tables).
 _SPAN = 1 << 20
