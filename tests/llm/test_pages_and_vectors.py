@@ -7,6 +7,7 @@ import io
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import vectors, warc
 from ledgerflow.llm.storage import fresh_folder
@@ -53,3 +54,29 @@ def test_near_duplicate_vectors(spark):
     assert (found <= links).all() and found.sum() >= 0.9 * links.sum()
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, _, _ in odd)
     assert vectors.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_lone_pairs_are_found_at_every_size(spark):
+    assert vectors.passes_needed(20_000_000, 0.9, 24, 0.99) > vectors.passes_needed(14_000, 0.9, 24, 0.99) > 12
+    rng = np.random.default_rng(4)
+    one, other = (rng.standard_normal((3000, 32)) for _ in range(2))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other *= np.sqrt(1 - 0.901**2) / np.linalg.norm(other, axis=1, keepdims=True)
+    pairs = np.concatenate([one, 0.901 * one + other])
+    # Few neighbours stand for many vectors; copies of one vector must not take their places.
+    made = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate([*pairs, *[pairs[0]] * 500])], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in vectors.near_duplicates(made, neighbours=2).collect()}
+    assert sum(got[i + 3000].component_id == i for i in range(3000)) >= 0.98 * 3000
+    assert got[0].n_links >= 500 and {got[i].component_id for i in range(6000, 6500)} == {0}
+
+
+def test_neighbours_meet_across_partitions(spark):
+    made = spark.createDataFrame([(i, [1.0, i * 1e-9]) for i in range(300)], "id long, vector array<double>").repartition(3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pairs = {(r.src, r.dst) for r in vectors.similar_pairs(made, 0.9, 1, 5).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    order = [r.id for r in made.orderBy(F.xxhash64("id")).collect()]  # all of them share a code
+    assert {(order[i], order[i + step]) for step in range(1, 6) for i in range(300 - step)} <= pairs
