@@ -220,7 +220,7 @@ class Region:
 def sets_by_block(
     batches: Iterator[pa.RecordBatch], words: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ids, n-grams and bounds of the sets of each block in turn, from batches sorted by block.
+    """Keys (row, first, named), n-grams and bounds of the sets of each block in turn, from batches sorted by block.
 
     Texts are let go slice by slice; of a large block only the hashes are held.
     """
@@ -228,7 +228,7 @@ def sets_by_block(
     block = None
 
     def gathered() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, sizes = (np.concatenate([part[k] for part in held]) for k in (0, 2))
+        keys, sizes = (np.concatenate([part[k] for part in held]) for k in (0, 2))
         bounds = np.concatenate(([0], np.cumsum(sizes)))
         grams, at = np.empty(bounds[-1], dtype=np.uint64), 0
         held.reverse()
@@ -236,41 +236,42 @@ def sets_by_block(
             part = held.pop()[1]
             grams[at : at + len(part)] = part
             at += len(part)
-        return ids, grams, bounds
+        return keys, grams, bounds
 
     for batch in slices(batches, "text"):
         grams, bounds = shingle_sets(batch.column("text"), words)
-        ids, blocks = (batch.column(c).to_numpy().copy() for c in ("doc_id", "block"))
+        keys = np.stack([batch.column(c).to_numpy() for c in ("row", "first", "named")], axis=1)
+        blocks = batch.column("block").to_numpy().copy()
         cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
         for a, b in zip(cuts, cuts[1:], strict=False):
             if held and blocks[a] != block:
                 yield gathered()
             block = blocks[a]
-            held.append((ids[a:b], grams[bounds[a] : bounds[b]].copy(), np.diff(bounds[a : b + 1])))
+            held.append((keys[a:b], grams[bounds[a] : bounds[b]].copy(), np.diff(bounds[a : b + 1])))
     if held:
         yield gathered()
     release_memory()
 
 
-def similar_documents(
-    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, written once, with a key ``_row`` that no two rows share, whatever their ids are."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
 
-    Two documents link when their sets of ``words``-word n-grams share ``percent``
-    hundredths of their union; ``component_id`` is the smallest id reachable by
-    links. Documents without words have no n-grams and link with nothing. Null
-    ids are kept and never name a component of other documents.
+
+def components(source: DataFrame, words: int, percent: int) -> DataFrame:
+    """For rows (row, doc_id, text) with a ``row`` of their own: ``row``, ``doc_id``, ``n_shingles``, ``component`` and ``component_id``.
+
+    ``component`` is the same for rows that links connect; ``component_id`` is the
+    smallest id among them, null if none has one.
     """
-    bound_batches(docs.sparkSession)
-    source = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
+    bound_batches(source.sparkSession)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             grams, bounds = shingle_sets(batch.column("text"), words)
             a, b = (_sums(mix(grams + np.uint64(salt)), bounds).view(np.int64) for salt in (1, 2))
-            columns = [batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(a), pa.array(b)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "a", "b"])
+            columns = [batch.column("row"), batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(a), pa.array(b)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_shingles", "a", "b"])
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -292,42 +293,75 @@ def similar_documents(
             last = rows[:, -1:]
 
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, grams, bounds in sets_by_block(batches, words):
+        for keys, grams, bounds in sets_by_block(batches, words):
             region = Region(grams, bounds, percent)
             del grams
-            region.join(np.arange(len(ids)))
-            root = np.array([region.root(i) for i in range(len(ids))])
-            smallest = np.full(len(root), np.iinfo(np.int64).max)
-            np.minimum.at(smallest, root, ids)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(smallest[root])], ["first", "component"])
-
-    members = stored(source.mapInArrow(sets, "doc_id long, n_shingles long, a long, b long"))
-    classes = members.where("n_shingles > 0").groupBy("a", "b").agg(F.min("doc_id").alias("first"))
+            region.join(np.arange(len(keys)))
+            root = np.array([region.root(i) for i in range(len(keys))])
+            smallest, named = np.full(len(root), np.iinfo(np.int64).max), np.zeros(len(root), dtype=np.int64)
+            np.minimum.at(smallest, root, keys[:, 1])
+            np.maximum.at(named, root, keys[:, 2])
+            ids = pa.array(smallest[root], mask=named[root] == 0)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0]), pa.array(keys[root, 0]), ids], ["row", "component", "component_id"])
+
+    members = stored(source.mapInArrow(sets, "row long, doc_id long, n_shingles long, a long, b long"))
+    classes = members.where("n_shingles > 0").groupBy("a", "b").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"))
     signatures = source.mapInArrow(parts, "part long, node long")
     sharing = signatures.repartition("part").sortWithinPartitions("part", "node").mapInArrow(chains, "src long, dst long")
     pairs = stored(sharing.distinct())  # read more than once below
     blocks = connected_components(pairs).select(F.col("vertex").alias("a"), F.col("component").alias("block"))
-    chosen = classes.where(F.col("first").isNotNull()).join(blocks, "a").select("first", "block")
+    chosen = classes.join(blocks, "a").select(
+        "row",
+        "block",
+        F.coalesce("first", F.lit((1 << 63) - 1)).alias("first"),
+        F.col("first").isNotNull().cast("long").alias("named"),
+    )
     near = (
-        chosen.join(source, F.col("first") == F.col("doc_id"))
-        .select("block", "doc_id", "text")
+        chosen.join(source, "row")
+        .select("block", "row", "first", "named", "text")
         .repartition("block")
         .sortWithinPartitions("block")
-        .mapInArrow(regions, "first long, component long")
-        .groupBy("first")
-        .agg(F.min("component").alias("component"))
+        .mapInArrow(regions, "row long, component long, component_id long")
+    )
+    found = classes.join(near, "row", "left").select(
+        "a",
+        "b",
+        F.coalesce("component", "row").alias("component"),
+        F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("component_id")).alias("component_id"),
     )
-    named = classes.join(near, "first", "left").select("a", "b", F.coalesce("component", "first").alias("component"))
-    return members.join(named, ["a", "b"], "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
+    wordless = F.col("n_shingles") == 0
+    return members.join(found, ["a", "b"], "left").select(
+        "row",
+        "doc_id",
+        "n_shingles",
+        F.when(wordless, F.col("row")).otherwise(F.col("component")).alias("component"),
+        F.when(wordless, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
 
 
+def similar_documents(
+    docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    Two documents link when their sets of ``words``-word n-grams share ``percent``
+    hundredths of their union; ``component_id`` is the smallest id reachable by
+    links. Documents without words have no n-grams and link with nothing. Rows with
+    a null id link like others but never name a component.
+    """
+    rows = numbered(docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text")))
+    return components(rows.withColumnRenamed("_row", "row"), words, percent).select("doc_id", "n_shingles", "component_id")
+
+
 def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without near-copies: of each component the document with the smallest id stays, columns unchanged."""
-    groups = similar_documents(docs, words, percent, id_col, text_col)
-    copies = groups.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+    """``docs`` without near-copies, columns unchanged: of each component one row stays, of those with the smallest id."""
+    rows = numbered(docs)
+    source = rows.select(F.col("_row").alias("row"), rows[id_col].cast("long").alias("doc_id"), rows[text_col].alias("text"))
+    groups = stored(components(source, words, percent))
+    first = F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("row")))
+    kept = groups.groupBy("component").agg(first.alias("row"))
+    copies = groups.join(kept, "row", "left_anti").select(F.col("row").alias("_row"))
+    return rows.join(copies, "_row", "left_anti").drop("_row")
 
 
 def document_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

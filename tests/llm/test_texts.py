@@ -122,6 +122,19 @@ def test_jaccard_components(docs, rows, size, percent):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_one_row_of_each_group_survives_both_steps(spark):
+    # Invented texts: ids that repeat or are missing must not decide which rows are copies.
+    rng = random.Random(8)
+    text = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(80))
+    repeated, nameless, near, clean = text(), text(), text(), text()
+    rows = [(1, repeated)] * 3 + [(None, nameless)] * 3 + [(2, near), (3, near + " end"), (3, clean), (None, near + " more"), (4, None), (4, None)]
+    once = jaccard.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    by_text = lambda found: sorted(((r.doc_id, r.text) for r in found.collect()), key=str)
+    left = sorted([(1, repeated), (None, nameless), (2, near), (3, clean), (4, None), (4, None)], key=str)
+    assert by_text(once) == left
+    assert by_text(passages.drop_repeated_passages(once)) == left
+
+
 def test_large_regions_split_exactly():
     rng, sets = np.random.default_rng(3), []
     for c in range(12):
