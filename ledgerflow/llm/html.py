@@ -24,9 +24,12 @@ TOKEN = re.compile(
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 
+BLANK = " \t\n\f\r"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title".split())
 HIDDEN = frozenset("head script style template noscript title datalist iframe object svg audio video canvas select".split())
+# What a head can hold; any other start tag, and text that is not blank, ends an open head.
+IN_HEAD = frozenset("base head html link meta noframes noscript script style template title".split())
 # Blocks with a blank line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 BLOCK = SPACED | frozenset(
@@ -119,7 +122,10 @@ def parse(html: str) -> Node:
     stack = opened.stack
     while at < len(html):
         m = TOKEN.search(html, at)
-        if (text := html[at : m.start() if m else len(html)]) and not stack[-1].hidden:
+        text = html[at : m.start() if m else len(html)]
+        if stack[-1].name == "head" and text.strip(BLANK):
+            opened.cut(len(stack) - 1)
+        if text and not stack[-1].hidden:
             stack[-1].children.append(unescape(text) if "&" in text else text)
         if m is None:
             break
@@ -131,6 +137,8 @@ def parse(html: str) -> Node:
             barrier = frozenset() if name in ("table", "body", "html") else _TABLE if name in _CELLS or name == "tr" else _SCOPE - {name}
             opened.close(frozenset((name,)), barrier, outermost=False)
             continue
+        if stack[-1].name == "head" and name not in IN_HEAD:
+            opened.cut(len(stack) - 1)
         if name in IMPLIED_END:
             opened.close(*IMPLIED_END[name], outermost=True)
         if name in BLOCK:

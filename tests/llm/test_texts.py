@@ -200,6 +200,13 @@ def test_visible_text_layout():
     assert html.visible_text("<div>" * 20_000 + "deep") == "deep"
 
 
+def test_a_head_left_open_ends_where_content_begins():
+    start = "<html><head><meta charset=utf-8>\n<title>T</title><style>p {}</style>\n"
+    for body in ("<p>Hello", "Hello", "<template><p>no</template><b>Hello</b>", "</head><p>Hello", "<body>Hello", "<noscript><p>no</p></noscript>Hello"):
+        assert html.visible_text(start + body) == "Hello"
+    assert html.visible_text(start + "<script>x</script>") == ""
+
+
 def test_held_out_languages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     out = language.document_languages(spark, small_dir).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
