@@ -22,17 +22,6 @@ HEX_QUANTITY = r"^0x0*[0-9a-fA-F]{1,16}\z"
 # The six log fields a reader takes from a message; other fields are ignored.
 LOG_FIELDS = ("address", "blockNumber", "transactionHash", "logIndex", "topics", "data")
 
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("address", T.StringType()),
-        T.StructField("blockNumber", T.StringType()),
-        T.StructField("transactionHash", T.StringType()),
-        T.StructField("logIndex", T.StringType()),
-        T.StructField("topics", T.ArrayType(T.StringType())),
-        T.StructField("data", T.StringType()),
-    ]
-)
-
 # Columns of the stored log table, in stored order.
 RAW_EVENT_COLUMNS = (
     "id",

@@ -52,14 +52,18 @@ def staging_view_sql(source: str) -> str:
     )
 
 
-def register_staging_view(spark: SparkSession, events_path: str, location: str | None = None) -> str:
+def register_staging_view(
+    spark: SparkSession, events_path: str | None = None, location: str | None = None, table: str = "raw.events"
+) -> str:
     """Create the staging schema if missing and (re)define the view over the files at ``events_path``.
 
-    The view body inlines the decoders, so it does not depend on temporary
+    Without a path the view reads the catalog's ``table``, whatever that name shows at the
+    time of each query. The view body inlines the decoders, so it does not depend on temporary
     functions. Returns the view's qualified name.
     """
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {STAGING_SCHEMA}{where}")
     name = f"{STAGING_SCHEMA}.{STAGING_VIEW}"
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {staging_view_sql(f'parquet.`{events_path}`')}")
+    source = f"parquet.`{events_path}`" if events_path else table
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {staging_view_sql(source)}")
     return name

@@ -8,6 +8,8 @@ row cannot be stored, so the loader can set it aside instead of failing.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +48,16 @@ def normalize_logs(parsed: DataFrame, ingested_at: Column | None = None) -> Data
     )
 
 
+def load_time() -> Column:
+    """One fixed load time for every row and action of a load."""
+    return F.lit(datetime.now(timezone.utc)).cast("timestamp")
+
+
+def with_load_time(rows: DataFrame) -> DataFrame:
+    """``rows`` with the current time as ``ingested_at`` where that column is missing; stated values stay."""
+    return rows if "ingested_at" in rows.columns else rows.withColumn("ingested_at", load_time())
+
+
 def reject_reason(is_object: str = "is_object") -> Column:
     """First rule a normalised log breaks, or NULL when it can be stored.
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.constants import LOG_KEY, MESSAGE_TOPIC, TRANSFER_SIGNATURE
-from ledgerflow.operators.joins import join_small, materialize
+from ledgerflow.operators.filters import filter_by_watchlist
+from ledgerflow.operators.joins import materialize
 from ledgerflow.operators.normalize import normalize_logs
 from ledgerflow.plans.store import LogStore, load_events, work_dir
-from ledgerflow.plans.stored import watch_set
 from ledgerflow.plans.topic import load_time, normalized_messages, valid_messages
 from ledgerflow.sources import frames as FR
 from ledgerflow.sources import tables
@@ -107,14 +107,13 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_feed(sub_logs: DataFrame, watched: DataFrame) -> DataFrame:
-    """Logs of watched contracts whose first topic is the transfer signature."""
+    """Logs of watched contracts whose first topic is the transfer signature; an empty watch list keeps all."""
     parsed = parse_log_text(sub_logs.select("conn_id", "seq", "log"), "log")
     first_topic = F.lower(F.try_element_at(F.col("topics"), F.lit(1)))
     candidates = parsed.where(first_topic == TRANSFER_SIGNATURE).select(
         "conn_id", "seq", F.lower("address").alias("contract_address"), F.col("log").alias("value")
     )
-    keep = join_small(candidates, watch_set(watched).select("contract_address"), ["contract_address"], "left_semi")
-    return keep.select("conn_id", "seq", "value")
+    return filter_by_watchlist(candidates, watched).select("conn_id", "seq", "value")
 
 
 def subscription_transfer_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ DataFrame-out functions they are built from are reusable on any batch or stream.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,27 +17,30 @@ from ledgerflow.operators.decode import decode_transfers
 from ledgerflow.operators.dedupe import drop_stored_keys, earliest_per_key
 from ledgerflow.operators.filters import filter_by_watchlist, topic_predicate
 from ledgerflow.operators.joins import materialize
-from ledgerflow.operators.normalize import STORED_FIELDS, normalize_logs, reject_reason
+from ledgerflow.operators.normalize import STORED_FIELDS, load_time, normalize_logs, reject_reason
 from ledgerflow.operators.scan import max_before
 from ledgerflow.plans.store import LOAD_COUNTS_SCHEMA, LogStore, assign_ids, load_events, work_dir
 from ledgerflow.sources import tables
-from ledgerflow.sources.messages import message_text, opens_object, parse_log_text, parse_messages as parse_topic
+from ledgerflow.sources.messages import is_one_json_value, message_text, opens_object, parse_log_text, parse_messages as parse_topic
+
+# The stored table's name for SQL users.
+RAW_EVENTS_TABLE = "raw.events"
 
 # Order that picks the copy of a log a load keeps: earliest creation, then position.
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 MESSAGE_ID = ("partition", "offset")
 
 
-def normalized_messages(messages: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def normalized_messages(messages: DataFrame, ingested_at: Column | None = None, more: Sequence[str] = ()) -> DataFrame:
     """Topic messages parsed and normalised, with payload, flags and arrival columns kept.
 
     Columns: partition, offset, timestamp, payload, removed_flag, is_object,
-    the seven stored log fields and ingested_at.
+    the seven stored log fields and ingested_at, and the text fields named in ``more``.
     """
     with_text = messages.select(
         "partition", "offset", "timestamp", message_text(F.col("value")).alias("payload")
     )
-    return normalize_logs(parse_log_text(with_text, "payload"), ingested_at)
+    return normalize_logs(parse_log_text(with_text, "payload", more), ingested_at)
 
 
 def valid_messages(normalized: DataFrame) -> DataFrame:
@@ -57,11 +60,6 @@ def first_copies(valid: DataFrame) -> DataFrame:
     return earliest_per_key(valid.select(*ARRIVAL_ORDER, *STORED_FIELDS, "ingested_at"), LOG_KEY, ARRIVAL_ORDER)
 
 
-def load_time() -> Column:
-    """One fixed load time for every row and action of a load."""
-    return F.lit(datetime.now(timezone.utc)).cast("timestamp")
-
-
 # ---------------------------------------------------------------- jobs
 
 
@@ -97,9 +95,9 @@ def unique_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids for the new rows: distinct and above the stored maximum, without a global sort."""
-    raw = tables.raw_events(spark, data_dir)
-    top = raw.agg(F.max("id")).first()[0]
-    return assign_ids(new_logs(spark, data_dir), int(top or 0)).select(*LOG_KEY, "id")
+    top = tables.raw_events(spark, data_dir).agg(F.max("id")).first()[0]
+    numbered, _ = assign_ids(materialize(new_logs(spark, data_dir).select(*LOG_KEY)), lambda count: int(top or 0))
+    return numbered
 
 
 def end_to_end_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +109,7 @@ def end_to_end_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _topic_store(spark: SparkSession, data_dir: str, name: str, seeded: bool = True) -> LogStore:
     seeds = [tables.table_path(data_dir, tables.RAW_EVENTS)] if seeded else []
-    return LogStore(work_dir(spark, name), seeds)
+    return LogStore(work_dir(spark, name), seeds, RAW_EVENTS_TABLE)
 
 
 def _load_topic(spark: SparkSession, data_dir: str, store: LogStore, batch: str):
@@ -165,7 +163,7 @@ USED_FIELDS = LOG_FIELDS
 def unknown_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level JSON field names across message objects, and whether the reader uses them."""
     msgs = tables.log_messages(spark, data_dir).select(message_text(F.col("value")).alias("payload"))
-    objects = msgs.where(opens_object(F.col("payload")))
+    objects = msgs.where(opens_object(F.col("payload")) & is_one_json_value(F.col("payload")))
     keys = objects.select(F.explode(F.array_distinct(F.json_object_keys("payload"))).alias("field"))
     return keys.groupBy("field").agg(F.count(F.lit(1)).alias("messages")).withColumn(
         "used", F.col("field").isin(*USED_FIELDS)
@@ -262,12 +260,11 @@ def topic_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfer_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfer messages of watched contracts, matched case-insensitively, repeats kept."""
+    """Transfer messages of watched contracts, matched case-insensitively, repeats kept; an empty list keeps all."""
     norm = normalized_messages(tables.log_messages(spark, data_dir)).where(
         F.lower("event_signature") == TRANSFER_SIGNATURE
     )
-    watch = tables.watched_contracts(spark, data_dir).select(F.lower("contract_address").alias("_watch"))
-    kept = norm.withColumn("_watch", F.lower("contract_address")).join(watch, "_watch", "left_semi")
+    kept = filter_by_watchlist(norm, tables.watched_contracts(spark, data_dir))
     return kept.select(*MESSAGE_ID, "contract_address", "transaction_hash", "log_index")
 
 

@@ -3,18 +3,19 @@
 Every job reads its input as a stream from the earliest offset, runs the same
 DataFrame operators as the batch jobs, and keeps a checkpoint so a restart
 resumes where the last committed micro-batch ended. Writes that must be exact
-(the stored table, deduplicated logs, window counts) go through
-``foreachBatch`` into a partition per batch id, overwritten when Spark replays
-an uncommitted batch, so a crash between the write and the commit stores
-nothing twice. Stateless outputs use the file sink, which is exactly-once by
+(deduplicated logs, window counts) go through ``foreachBatch`` into a partition per
+batch id, overwritten when Spark replays an uncommitted batch; those to the stored
+table are loads, which recognise a repeated batch. So a crash between the write and
+the commit stores nothing twice. Stateless outputs use the file sink, which is exactly-once by
 itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,13 +23,15 @@ from pyspark.sql import types as T
 from ledgerflow.constants import LOG_KEY, TRANSFER_SIGNATURE
 from ledgerflow.operators.decode import decode_transfers
 from ledgerflow.operators.dedupe import drop_stored_keys
-from ledgerflow.operators.joins import join_small
-from ledgerflow.plans.store import LogStore, load_events, work_dir
-from ledgerflow.plans.stored import watch_set
-from ledgerflow.plans.topic import ARRIVAL_ORDER, MESSAGE_ID, load_time, normalized_messages, valid_messages
+from ledgerflow.operators.filters import filter_by_watchlist
+from ledgerflow.operators.normalize import load_time, normalize_logs
+from ledgerflow.plans.jdbc import Database, create_tables_if_missing, embedded_database, import_rows, load_events_jdbc, read_events
+from ledgerflow.plans.store import LoadReport, LogStore, load_events, work_dir
+from ledgerflow.plans.topic import ARRIVAL_ORDER, MESSAGE_ID, RAW_EVENTS_TABLE, normalized_messages, valid_messages
 from ledgerflow.sources import frames as FR
 from ledgerflow.sources import tables
 from ledgerflow.sources import webhooks as WH
+from ledgerflow.sources.messages import parse_log_text
 from ledgerflow.session import cut_lineage
 from ledgerflow.streaming.sources import ParquetFeed
 
@@ -57,13 +60,22 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 @dataclass
 class IngestRun:
-    """State of an ingestion stream: where it stores, and what each batch did."""
+    """An ingestion stream: where it stores, how it reads its input, and what each batch did.
 
-    store: LogStore
+    ``messages`` normalises a batch with the given load time. ``load`` stores the result;
+    the tables in a folder (``load_events``) and in a database (``load_events_jdbc``) share
+    one way of being called.
+    """
+
+    store: LogStore | Database
     checkpoint: str
     counts_path: str
     fail_after_write: set[int] = field(default_factory=set)
     latency_path: str | None = None
+    messages: Callable[[DataFrame, Column], DataFrame] = normalized_messages
+    order: Sequence[str] = ARRIVAL_ORDER
+    source_keys: Sequence[str] = MESSAGE_ID
+    load: Callable[..., LoadReport] = load_events
 
 
 class SimulatedCrash(RuntimeError):
@@ -107,8 +119,7 @@ def ingest_handler(spark: SparkSession, run: IngestRun) -> Callable[[DataFrame,
         key = f"{stream[0]}-{batch_id}"
         # One processing time for every row of the batch.
         stamp = load_time()
-        normalized = normalized_messages(batch, stamp)
-        report = load_events(spark, normalized, run.store, key, ARRIVAL_ORDER, MESSAGE_ID)
+        report = run.load(spark, run.messages(batch, stamp), run.store, key, run.order, run.source_keys)
         if report.messages == 0:
             return
         # The loader's first pass counted the batch; no extra scan is needed.
@@ -124,27 +135,31 @@ def ingest_handler(spark: SparkSession, run: IngestRun) -> Callable[[DataFrame,
     return handle
 
 
-def run_ingest(spark: SparkSession, source: DataFrame, run: IngestRun) -> None:
-    """Run the ingestion stream over all available input; resumes from ``run.checkpoint``."""
-    writer = source.writeStream.foreachBatch(ingest_handler(spark, run)).outputMode("append")
-    run_to_end(writer, run.checkpoint)
-
-
-def start_ingest(spark: SparkSession, source: DataFrame, run: IngestRun, every: str = "10 seconds"):
+def start_ingest(spark: SparkSession, source: DataFrame, run: IngestRun, every: str | None = "10 seconds"):
     """Start the ingestion stream as a long-running query, one micro-batch per ``every``.
 
     Returns the ``StreamingQuery``; it starts from the earliest offset the first
-    time and from its checkpoint after any stop or crash.
+    time and from its checkpoint after any stop or crash. With ``every=None`` it
+    stops by itself once the input available now is stored.
     """
+    if isinstance(run.store, LogStore):
+        # Every batch looks its keys up in the stored ones; an index keeps that from scanning all history.
+        run.store.index_keys(spark)
+    pace = {"processingTime": every} if every else {"availableNow": True}
     return (
         source.writeStream.foreachBatch(ingest_handler(spark, run))
         .outputMode("append")
         .option("checkpointLocation", run.checkpoint)
-        .trigger(processingTime=every)
+        .trigger(**pace)
         .start()
     )
 
 
+def run_ingest(spark: SparkSession, source: DataFrame, run: IngestRun) -> None:
+    """Run the ingestion stream over all available input; resumes from ``run.checkpoint``."""
+    start_ingest(spark, source, run, every=None).awaitTermination()
+
+
 def batch_counts_of(spark: SparkSession, run: IngestRun) -> DataFrame:
     """The recorded (batch_id, rows) of every non-empty micro-batch so far."""
     schema = "batch_id bigint, rows bigint"
@@ -154,7 +169,7 @@ def batch_counts_of(spark: SparkSession, run: IngestRun) -> DataFrame:
 
 def _ingest_run(spark: SparkSession, data_dir: str, name: str) -> IngestRun:
     root = work_dir(spark, name)
-    store = LogStore(f"{root}/table", [tables.table_path(data_dir, tables.RAW_EVENTS)])
+    store = LogStore(f"{root}/table", [tables.table_path(data_dir, tables.RAW_EVENTS)], RAW_EVENTS_TABLE)
     return IngestRun(store=store, checkpoint=f"{root}/checkpoint", counts_path=f"{root}/batch_counts")
 
 
@@ -172,22 +187,62 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingestion that crashes after a write and before its commit, then restarts twice.
 
-    The first run stops with the batch written but uncommitted; the second run
-    replays that batch from the checkpoint (overwriting its partition); a third
-    run finds nothing new. The table ends as one clean ingestion leaves it.
+    The topic is read one file per micro-batch. The first run commits a batch and stops
+    with the next one written but uncommitted; the second run meets that batch again,
+    finds it stored and goes on; a third run finds nothing new. The table ends as one
+    clean ingestion leaves it.
     """
     run = _ingest_run(spark, data_dir, "stream-restart")
-    run.fail_after_write.add(0)
+    run.fail_after_write.add(1)
     try:
-        run_ingest(spark, _topic(spark, data_dir), run)
-    except Exception as exc:
+        run_ingest(spark, _topic(spark, data_dir, max_files=1), run)
+    except StreamingQueryException as exc:
         if "stopped after writing batch" not in str(exc):
             raise
-    run_ingest(spark, _topic(spark, data_dir), run)
-    run_ingest(spark, _topic(spark, data_dir), run)
+    run_ingest(spark, _topic(spark, data_dir, max_files=1), run)
+    run_ingest(spark, _topic(spark, data_dir, max_files=1), run)
     return run.store.read(spark)
 
 
+def stream_jdbc_ingest(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """The ingestion stream into a relational table that starts with the stored rows, read back at the end.
+
+    Without ``database`` the table lives in an embedded in-memory database, which only
+    this process can see.
+    """
+    database = database or embedded_database()
+    create_tables_if_missing(spark, database)
+    if database.read(spark, f"SELECT id FROM {database.schema}.events").isEmpty():
+        import_rows(spark, database, tables.raw_events(spark, data_dir))
+    root = work_dir(spark, "stream-jdbc")
+    run = IngestRun(database, f"{root}/checkpoint", f"{root}/batch_counts", load=load_events_jdbc)
+    run_ingest(spark, _topic(spark, data_dir), run)
+    return read_events(spark, database)
+
+
+def normalized_requests(requests: DataFrame, ingested_at: Column) -> DataFrame:
+    """Webhook requests whose body is JSON, each body read as one message and normalised."""
+    return normalize_logs(parse_log_text(WH.webhook_messages(requests).withColumnRenamed("value", "payload"), "payload"), ingested_at)
+
+
+def parallel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table after two streams filled it at the same time: the topic and the webhook requests.
+
+    Each has its own checkpoint. They share no state but the table, which keeps log keys
+    and ids unique between them.
+    """
+    topic = _ingest_run(spark, data_dir, "parallel-ingest")
+    root = topic.checkpoint.removesuffix("/checkpoint")
+    hooks = IngestRun(
+        topic.store, f"{root}/webhook_checkpoint", f"{root}/webhook_counts", messages=normalized_requests,
+        order=("received_at", "request_id"), source_keys=("request_id",),
+    )
+    requests = ParquetFeed(tables.table_path(data_dir, tables.WEBHOOK_REQUESTS)).read(spark)
+    for query in [start_ingest(spark, _topic(spark, data_dir), topic, None), start_ingest(spark, requests, hooks, None)]:
+        query.awaitTermination()
+    return topic.store.read(spark)
+
+
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-empty micro-batch of the ingestion stream with its id and message count."""
     run = _ingest_run(spark, data_dir, "batch-counts")
@@ -224,11 +279,9 @@ def stream_decode_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watchlist_stream(messages: DataFrame, watched: DataFrame) -> DataFrame:
-    """Transfer messages of watched contracts; the watch list is a static, size-checked broadcast."""
+    """Transfer messages of watched contracts, or of all when the static watch list is empty at the start."""
     norm = normalized_messages(messages).where(F.lower("event_signature") == TRANSFER_SIGNATURE)
-    keyed = norm.withColumn("_watch", F.lower("contract_address"))
-    watch = watch_set(watched).select(F.col("contract_address").alias("_watch"))
-    kept = join_small(keyed, watch, ["_watch"], "left_semi")
+    kept = filter_by_watchlist(norm, watched)
     return kept.select(*MESSAGE_ID, "contract_address", "transaction_hash", "log_index")
 
 
