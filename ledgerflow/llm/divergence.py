@@ -13,7 +13,6 @@ in a block, and blocks are compared independently in parallel.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,38 +28,57 @@ TOP_TERMS = 10
 SHARE = 1_000_000_000
 # Terms that are numbered together, in the order of their frequency.
 TERMS_PER_BUCKET = 65_536
-# Distinct terms by group that a worker counts before it passes them on.
-HELD_TERMS = 300_000
+# Bytes of text whose terms a worker counts together.
+COUNTED_BYTES = 12_000_000
 
 # Bytes of UTF-8 as letters in lower case, or blanks: only letters A to Z and characters beyond ASCII form terms.
 _LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
-COUNTS = "lang string, source string, term string, n long, docs long"
+COUNTS = "lang string, term string, sources array<string>, n array<long>, total long, docs long"
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences and documents of each term by language and source; a null term stands for the group itself."""
-    words: dict[tuple, Counter] = defaultdict(Counter)
-    docs: dict[tuple, Counter] = defaultdict(Counter)
-
-    def counted() -> Iterator[pa.RecordBatch]:
-        for (lang, source), found in words.items():
-            terms = pa.array([None, *found], pa.binary()).cast(pa.string())
-            n, seen = [0, *found.values()], [0, *(docs[lang, source][t] for t in found)]
-            same = [pa.array([x] * len(terms), pa.string()) for x in (lang, source)]
-            yield pa.RecordBatch.from_arrays([*same, terms, pa.array(n), pa.array(seen)], ["lang", "source", "term", "n", "docs"])
-        words.clear()
-        docs.clear()
+    """Occurrences of each term by source, and its documents, a row for each term and language of some texts.
 
+    The null term stands for the sources themselves, whether they have terms or not.
+    """
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for lang, source, text in zip(*(batch.column(c) for c in ("lang", "source", "text")), strict=True):
-            group = lang.as_py(), source.as_py()
-            own = Counter(text.as_buffer().to_pybytes().translate(_LETTERS).split())
-            words[group].update(own)
-            docs[group].update(own.keys())
-        if sum(map(len, words.values())) > HELD_TERMS:
-            yield from counted()
-    yield from counted()
+        held.append(batch)
+        if sum(b.column("text").nbytes for b in held) >= COUNTED_BYTES:
+            yield _count(pa.Table.from_batches(held))
+            held = []
+    if any(b.num_rows for b in held):
+        yield _count(pa.Table.from_batches(held))
+
+
+def _count(table: pa.Table) -> pa.RecordBatch:
+    split = [text.as_buffer().to_pybytes().translate(_LETTERS).split() for text in table.column("text")]
+    sizes = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+    coded = pa.array([word for words in split for word in words], pa.binary()).dictionary_encode()
+    del split
+    names = [table.column(c).combine_chunks().dictionary_encode() for c in ("lang", "source")]
+    lang, source = (x.indices.to_numpy().astype(np.int64) for x in names)
+    # Number 0 is the null term, once in each document.
+    words, sources = len(coded.dictionary) + 1, len(names[1].dictionary)
+    document = np.concatenate([np.arange(len(sizes)), np.repeat(np.arange(len(sizes)), sizes)])
+    word = np.concatenate([np.zeros(len(sizes), dtype=np.int64), coded.indices.to_numpy().astype(np.int64) + 1])
+    each, times = np.unique(document * words + word, return_counts=True)
+    document, word = each // words, each % words
+    cells, cell = np.unique((lang[document] * words + word) * sources + source[document], return_inverse=True)
+    n, docs = np.bincount(cell, weights=times).astype(np.int64), np.bincount(cell)
+    rows, first = np.unique(cells // sources, return_index=True)
+    ends = pa.array([*first, len(cells)], pa.int32())
+    terms = pa.concat_arrays([pa.nulls(1, pa.binary()), coded.dictionary]).take(pa.array(rows % words))
+    columns = [
+        names[0].dictionary.take(pa.array(rows // words)),
+        terms.cast(pa.string()),
+        pa.ListArray.from_arrays(ends, names[1].dictionary.take(pa.array(cells % sources))),
+        pa.ListArray.from_arrays(ends, pa.array(n)),
+        pa.array(np.add.reduceat(n, first)),
+        pa.array(np.add.reduceat(docs, first)),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "term", "sources", "n", "total", "docs"])
 
 
 def gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -110,8 +128,13 @@ def add_up_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _share(count: str, total: str) -> Column:
-    """The smoothed share of a term with ``count`` occurrences among ``total`` and ``terms`` kept terms."""
-    return F.expr(f"1 + (cast({count} + 2 as decimal(20, 0)) * {SHARE}L) div ({total} + 2 * terms)")
+    """The smoothed share of a term with ``count`` occurrences among ``total`` and ``terms`` kept terms.
+
+    The division by hand, a few digits at a time, stays within 64 bits.
+    """
+    whole, first, rest = f"({total} + 2 * terms)", 100_000, SHARE // 100_000
+    scaled = f"(({count} + 2) * {first}L)"
+    return F.expr(f"1 + {scaled} div {whole} * {rest}L + {scaled} % {whole} * {rest}L div {whole}")
 
 
 def source_divergence(
@@ -137,15 +160,18 @@ def source_divergence(
     texts = documents.select(
         *(F.coalesce(documents[c].cast("string"), F.lit("")).alias(name) for c, name in ((text_col, "text"), (lang_col, "lang"), (source_col, "source")))
     )
-    counts = stored(
-        texts.mapInArrow(count_terms, COUNTS).groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    )
+    # Texts of one source together: a worker then meets a term of it once, not in every slice. Large sources
+    # are spread over tasks by the texts' hash.
+    grouped = texts.repartitionByRange("lang", "source", F.xxhash64("text"))
+    counts = stored(grouped.mapInArrow(count_terms, COUNTS))
     # Terms of each language, and what it and its sources hold of them.
-    terms = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("docs").alias("docs"))
+    terms = counts.where("term is not null").groupBy("lang", "term").agg(F.sum("total").alias("in_lang"), F.sum("docs").alias("docs"))
     terms = stored(terms.where(F.col("docs") >= least_documents).drop("docs"))
-    kept = stored(counts.drop("docs").join(terms, ["lang", "term"]))
+    cells = counts.join(terms, ["lang", "term"]).select("lang", "term", "in_lang", F.inline(F.arrays_zip("sources", "n")).alias("source", "n"))
+    kept = stored(cells.groupBy("lang", "source", "term", "in_lang").agg(F.sum("n").alias("n")))
     langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
-    groups = counts.where("term is null").select("lang", "source").join(
+    found = counts.where("term is null").select("lang", F.explode("sources").alias("source")).distinct()
+    groups = found.join(
         kept.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left"
     )
     groups = stored(groups.join(langs, "lang", "left").fillna(0, ["total", "terms", "lang_total"]))
@@ -156,7 +182,7 @@ def source_divergence(
     placed = terms.join(langs.select("lang", "terms"), "lang").withColumn("bucket", bucket).withColumn("at", F.row_number().over(order) - 1)
     placed = stored(placed.select("lang", "term", F.expr(f"bucket * {TERMS_PER_BUCKET}L + at div 64").alias("block"), F.expr("at % 64").cast("int").alias("bit")))
     blocks = placed.groupBy("lang", "block").agg(F.count("*").cast("int").alias("size"))
-    sets = kept.join(placed, ["lang", "term"]).groupBy("lang", "block", "source", "n").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    sets = kept.drop("in_lang").join(placed, ["lang", "term"]).groupBy("lang", "block", "source", "n").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
     sets = sets.unionByName(blocks.join(groups, "lang").select("lang", "block", "source", F.lit(0).cast("long").alias("n"), F.lit(None).cast("long").alias("bits")))
     sized = sets.join(groups, ["lang", "source"]).join(blocks, ["lang", "block"])
     rows = sized.select("lang", "block", "size", "source", _share("n", "total").alias("share"), "bits")
