@@ -27,7 +27,7 @@ LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SHARE = 1_000_000_000
 # Terms that are numbered together, in the order of their frequency.
-TERMS_PER_BUCKET = 65_536
+TERMS_PER_BUCKET = 8_192
 # Bytes of text whose terms a worker counts together.
 COUNTED_BYTES = 12_000_000
 
@@ -169,7 +169,8 @@ def source_divergence(
     terms = stored(terms.where(F.col("docs") >= least_documents).drop("docs"))
     cells = counts.join(terms, ["lang", "term"]).select("lang", "term", "in_lang", F.inline(F.arrays_zip("sources", "n")).alias("source", "n"))
     kept = stored(cells.groupBy("lang", "source", "term", "in_lang").agg(F.sum("n").alias("n")))
-    langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total"))
+    # Stored, so that Spark knows how small it is and does not gather all terms of a language to join it.
+    langs = stored(terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("lang_total")))
     found = counts.where("term is null").select("lang", F.explode("sources").alias("source")).distinct()
     groups = found.join(
         kept.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left"
