@@ -101,15 +101,16 @@ def compile_phrases(a: np.ndarray, b: np.ndarray) -> ahocorasick.Automaton:
 
 
 def places(words: Words, automaton: ahocorasick.Automaton, window: int) -> np.ndarray:
-    """Starts of the windows that hold one of the automaton's phrases."""
+    """Starts of the windows whose smallest phrase is one of the automaton's: no other window can be repeated."""
     symbol = (words.hashes & _SYMBOL).tolist()
     hits = [at - PHRASE + 1 for at, _ in automaton.iter(tuple(symbol))] if len(automaton) and len(symbol) >= window else []
     if not hits:
         return np.zeros(0, dtype=np.int64)
-    first = np.maximum(np.array(hits) - (window - PHRASE), 0)
-    marked = covered(first, np.array(hits) - first + 1, len(symbol))
+    phrase, span = window_hashes(words.hashes, PHRASE) >> np.uint64(1), window - PHRASE + 1
+    listed = np.full(len(phrase), np.iinfo(np.uint64).max)
+    listed[hits] = phrase[hits]
     starts = window_starts(words, window)
-    return starts[marked[starts]]
+    return starts[_slide(listed, span, np.minimum)[starts] == _slide(phrase, span, np.minimum)[starts]]
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
