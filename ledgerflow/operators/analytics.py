@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.constants import ZERO_ADDRESS
 from ledgerflow.functions.bignum import amount_limbs, limbs_order_key, limbs_to_text, sum_limbs
 from ledgerflow.operators.decode import is_transfer
+from ledgerflow.operators.joins import materialize
 from ledgerflow.operators.scan import running_sums
 
 
@@ -24,17 +25,17 @@ def _text(prefix: str) -> F.Column:
     return limbs_to_text([F.col(f"{prefix}{k}") for k in range(3)])
 
 
-def holder_legs(transfers: DataFrame) -> DataFrame:
-    """Each transfer as two signed legs: +amount to the recipient, -amount from the sender."""
+def holder_legs(transfers: DataFrame, keep: tuple[str, ...] = ("block_number",)) -> DataFrame:
+    """Each transfer as two signed legs: +amount to the recipient, -amount from the sender; ``keep`` names columns kept."""
     legs = F.array(
         F.struct(F.col("to_address").alias("holder"), F.lit(1).alias("sign")),
         F.struct(F.col("from_address").alias("holder"), F.lit(-1).alias("sign")),
     )
-    exploded = transfers.select("contract_address", "block_number", "amount", F.inline(legs))
+    exploded = transfers.select("contract_address", *keep, "amount", F.inline(legs))
     return exploded.select(
         "contract_address",
         "holder",
-        "block_number",
+        *keep,
         *[l.alias(f"v{k}") for k, l in enumerate(amount_limbs(F.col("amount"), F.col("sign")))],
     )
 
@@ -227,3 +228,53 @@ def holder_concentration(transfers: DataFrame, k: int = 10) -> DataFrame:
         held.alias("top_held"),
         F.try_divide(held.cast("double"), total.cast("double")).alias("top_share"),
     )
+
+
+def token_exchanges(transfers: DataFrame) -> DataFrame:
+    """Who gave up which token for which other one within a transaction, and how much of each.
+
+    A trader ends the transaction with less of exactly one token and more of exactly one
+    other. Tokens that only pass through do not matter. The block is the largest that the
+    transaction's transfers name, since an unreadable one is stored as 0.
+    """
+    key = ["transaction_hash", "holder"]
+    legs = holder_legs(transfers, ("transaction_hash", "block_number"))
+    nets = legs.groupBy(*key, "contract_address").agg(
+        F.max("block_number").alias("block_number"), *[F.sum(f"v{k}").cast("decimal(38,0)").alias(f"s{k}") for k in range(3)]
+    )
+    nets = nets.select(*key, "contract_address", "block_number", _text("s").alias("net"))
+    sold, bought = F.col("net").startswith("-"), ~F.col("net").startswith("-") & (F.col("net") != "0")
+    side = F.struct("contract_address", F.ltrim("net", F.lit("-")).alias("amount"))
+    traders = nets.where(F.col("holder") != ZERO_ADDRESS).groupBy(*key).agg(
+        F.count_if(sold).alias("n_sold"), F.count_if(bought).alias("n_bought"),
+        F.max(F.when(sold, side)).alias("sold"), F.max(F.when(bought, side)).alias("bought"),
+    )
+    blocks = nets.groupBy("transaction_hash").agg(F.max("block_number").alias("block_number"))
+    return traders.where("n_sold = 1 AND n_bought = 1").join(blocks, "transaction_hash").select(
+        "transaction_hash",
+        F.col("holder").alias("trader"),
+        "block_number",
+        F.col("sold.contract_address").alias("sold_contract"),
+        F.col("sold.amount").alias("sold"),
+        F.col("bought.contract_address").alias("bought_contract"),
+        F.col("bought.amount").alias("bought"),
+    )
+
+
+def related_contracts(transfers: DataFrame, watched: DataFrame, k: int = 10) -> DataFrame:
+    """For each contract of ``watched`` the ``k`` others, none of them watched, that share the most users with it.
+
+    ``watched`` has distinct lower-cased addresses. A user sent or received a transfer of
+    the contract.
+    """
+    parties = transfers.select("contract_address", F.explode(F.array("from_address", "to_address")).alias("user"))
+    # Read three times: one row for each contract and user, however many transfers they made.
+    used = materialize(parties.where(F.col("user") != ZERO_ADDRESS).distinct())
+    watched = watched.select("contract_address")
+    mine = used.join(watched, "contract_address", "left_semi")
+    others = used.join(watched, "contract_address", "left_anti").withColumnRenamed("contract_address", "related_contract")
+    shared = mine.join(others, "user").groupBy("contract_address", "related_contract").agg(F.count(F.lit(1)).alias("shared"))
+    order = Window.partitionBy("contract_address").orderBy(F.desc("shared"), "related_contract")
+    top = shared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    users = others.groupBy("related_contract").agg(F.count(F.lit(1)).alias("users"))
+    return top.join(users, "related_contract").select("contract_address", "rank", "related_contract", "shared", "users")

@@ -174,6 +174,16 @@ def watched_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token swaps read from transfers: per transaction and trader, what was sold and what was bought."""
+    return A.token_exchanges(_transfers(spark, data_dir))
+
+
+def related_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contracts worth watching: for each watched one, the ten unwatched that share most of its users."""
+    return A.related_contracts(_transfers(spark, data_dir), watch_set(tables.watched_contracts(spark, data_dir)))
+
+
 def watchlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per watched contract: stored logs, transfers and block range (zeros when silent)."""
     watch = watch_set(tables.watched_contracts(spark, data_dir))

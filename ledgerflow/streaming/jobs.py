@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.constants import LOG_KEY, TRANSFER_SIGNATURE
+from ledgerflow.operators.daily import utc_day
 from ledgerflow.operators.decode import decode_transfers
 from ledgerflow.operators.dedupe import drop_stored_keys
 from ledgerflow.operators.filters import filter_by_watchlist
@@ -258,6 +259,23 @@ def stream_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run.latency_path).drop("batch")
 
 
+def archive_messages(messages: DataFrame, folder: str, checkpoint: str) -> None:
+    """Archive every message of a topic stream as it is, in a folder for each UTC day of its creation.
+
+    The file sink lists finished files in its own log, so a batch that is repeated adds nothing.
+    """
+    columns = ["topic", "partition", "offset", "timestamp", "timestampType", "value"]
+    daily = messages.select(*columns, utc_day("timestamp").alias("day"))
+    run_to_end(daily.writeStream.format("parquet").partitionBy("day").option("path", folder), checkpoint)
+
+
+def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of the whole topic: every message unaltered, by day."""
+    root = work_dir(spark, "topic-archive")
+    archive_messages(_topic(spark, data_dir), f"{root}/messages", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/messages")
+
+
 # ------------------------------------------------------------ continuous decoding
 
 
