@@ -30,8 +30,7 @@ def test_no_python_evaluation(spark, folder, job):
 
 def test_one_json_parse_per_message(spark, folder):
     optimized = topic.parse_messages(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
-    assert optimized.count('"_end":true') == 1  # the message itself
-    assert optimized.count("from_json") == 2  # and the short text of its topics
+    assert optimized.count("from_json") == 1  # the whole message, topics included
 
 
 def test_top_k_is_limited_before_the_shuffle(spark, folder):
