@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.constants import ZERO_ADDRESS
 from ledgerflow.session import cut_lineage
 
 
@@ -137,3 +138,38 @@ def pagerank(
         if stats["delta"] < tolerance:
             return ranks.select("vertex", "rank")
     raise RuntimeError("pagerank did not converge")
+
+
+def funding_roots(transfers: DataFrame) -> DataFrame:
+    """Each address traced back through whoever first funded it to the origin of the chain.
+
+    An address's funding is the first transfer with an amount that it receives; mints,
+    burns and transfers to oneself are none. A chain ends at a funder who had no
+    funding before. Chains are followed by doubling: each round joins every open
+    chain with that of the address it has reached, so a chain of n steps takes about
+    log2(n) rounds. Columns: ``address``, ``funder``, ``root``, ``depth``, ``group_size``.
+    """
+    sender, recipient = F.col("from_address"), F.col("to_address")
+    given = transfers.where(
+        (F.col("amount") != "0") & (sender != recipient) & (sender != ZERO_ADDRESS) & (recipient != ZERO_ADDRESS)
+    )
+    when = F.struct("block_number", "log_index", "id")
+    first = given.groupBy(recipient.alias("address")).agg(F.min(F.struct(when.alias("at"), sender.alias("funder"))).alias("f"))
+    fundings = _cut(first.select("address", "f.funder", "f.at"))
+    earlier = fundings.select(F.col("address").alias("funder"), F.col("at").alias("funder_at"))
+    chains = _cut(
+        fundings.join(earlier, "funder", "left").select(
+            "address", "funder", F.col("funder").alias("root"), F.lit(1).alias("depth"),
+            F.coalesce(F.col("funder_at") < F.col("at"), F.lit(False)).alias("open"),
+        )
+    )
+    while not chains.where("open").isEmpty():
+        reached = chains.select(
+            F.col("address").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("open").alias("still_open")
+        )
+        followed = chains.where("open").join(reached, "root").select(
+            "address", "funder", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("still_open").alias("open")
+        )
+        chains = _cut(chains.where(~F.col("open")).unionByName(followed))
+    sizes = chains.groupBy("root").agg(F.count(F.lit(1)).alias("group_size"))
+    return chains.join(sizes, "root").select("address", "funder", "root", "depth", "group_size")

@@ -6,6 +6,9 @@ cut the ordering column into fixed-width blocks: a window over the small table
 of per-block totals gives each block its starting value, and a window inside
 each block (bounded by the block width) finishes the job. Both windows are
 keyed by (group, block), so no task sees more than one block of one group.
+
+Where no integer orders the rows, :func:`in_order` numbers them first; the parts
+of its sort then serve as blocks.
 """
 
 from __future__ import annotations
@@ -15,6 +18,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import materialize
+
+# Numbers that in_order leaves to each part of its sort.
+PART = 1 << 33
+
+
+def in_order(df: DataFrame, by: Sequence[str], out: str) -> DataFrame:
+    """Write ``df`` sorted by the columns ``by`` and add ``out``: an increasing number, unique but with gaps.
+
+    The sort cuts the rows into even parts whatever their groups. Scans over the
+    result take ``width=PART``, so that each part is one block.
+    """
+    ordered = df.repartitionByRange(*by).sortWithinPartitions(*by)
+    return materialize(ordered.withColumn(out, F.monotonically_increasing_id()))
+
 
 def max_before(
     df: DataFrame, group: Sequence[str], order: str, value: str, out: str, width: int = 1 << 20
@@ -59,3 +77,18 @@ def running_sums(
     return joined.select(
         *df.columns, *[(F.col(f"_s_{v}") + F.col(f"_l_{v}")).alias(f"{v}_run") for v in values]
     )
+
+
+def next_after(df: DataFrame, group: Sequence[str], order: str, out: str, width: int = 1 << 16) -> DataFrame:
+    """Add ``out``: the next larger ``order`` in the group, NULL in its last row.
+
+    ``order`` must be an integer unique within the group.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.col(order) / width))
+    per_block = blocked.groupBy(*group, "_blk").agg(F.min(order).alias("_first"))
+    blocks = Window.partitionBy(*group).orderBy("_blk")
+    following = per_block.select(*group, "_blk", F.lead("_first").over(blocks).alias("_following"))
+    inner = Window.partitionBy(*group, "_blk").orderBy(order)
+    local = blocked.withColumn("_next", F.lead(order).over(inner))
+    joined = local.join(following, [*group, "_blk"], "left")
+    return joined.select(*df.columns, F.coalesce("_next", "_following").alias(out))

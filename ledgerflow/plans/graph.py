@@ -50,6 +50,11 @@ def address_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.pagerank(weighted).select(F.col("vertex").alias("address"), "rank")
 
 
+def funding_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address with its first funder and the origin of that money, to spot one owner behind many addresses."""
+    return G.funding_roots(_transfers(spark, data_dir))
+
+
 CLUSTERS = 5
 FEATURES = ("log_sent", "log_received", "log_counterparties", "contracts", "log_span")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.constants import TRANSFER_SIGNATURE, ZERO_ADDRESS
 from ledgerflow.functions.hexcodec import has_payload_word, topic_address
 from ledgerflow.functions.sqlfuncs import register_decoders, register_staging_view
-from ledgerflow.operators import abi, daily
+from ledgerflow.operators import abi, daily, holdings
 from ledgerflow.operators import analytics as A
 from ledgerflow.operators import decode as D
 from ledgerflow.operators.joins import join_small, materialize
@@ -113,6 +113,16 @@ def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.balance_history(_transfers(spark, data_dir))
 
 
+def transfer_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sent amount matched to the received amounts it spends, oldest first, as tax reports need."""
+    return holdings.transfer_lots(_transfers(spark, data_dir))
+
+
+def holding_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each token every holder held and for how long, to share out rewards."""
+    return holdings.holding_weights(_transfers(spark, data_dir))
+
+
 def holder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per contract: positive holders and the share of positive balances held by the top ten."""
     return A.holder_concentration(_transfers(spark, data_dir))
