@@ -150,11 +150,11 @@ def funding_roots(transfers: DataFrame) -> DataFrame:
     log2(n) rounds. Columns: ``address``, ``funder``, ``root``, ``depth``, ``group_size``.
     """
     sender, recipient = F.col("from_address"), F.col("to_address")
-    given = transfers.where(
-        (F.col("amount") != "0") & (sender != recipient) & (sender != ZERO_ADDRESS) & (recipient != ZERO_ADDRESS)
-    )
+    given = transfers.where((sender != recipient) & (sender != ZERO_ADDRESS) & (recipient != ZERO_ADDRESS))
     when = F.struct("block_number", "log_index", "id")
-    first = given.groupBy(recipient.alias("address")).agg(F.min(F.struct(when.alias("at"), sender.alias("funder"))).alias("f"))
+    # The amount is tested inside the aggregate: a filter would be merged with the decoding of amounts.
+    funding = F.when(F.col("amount") != "0", F.struct(when.alias("at"), sender.alias("funder")))
+    first = given.groupBy(recipient.alias("address")).agg(F.min(funding).alias("f")).where(F.col("f").isNotNull())
     fundings = _cut(first.select("address", "f.funder", "f.at"))
     earlier = fundings.select(F.col("address").alias("funder"), F.col("at").alias("funder_at"))
     chains = _cut(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.constants import ZERO_ADDRESS
-from ledgerflow.functions.bignum import LIMBS, amount_limbs, limbs_order_key, limbs_to_text
+from ledgerflow.functions.bignum import LIMB_DIGITS, LIMBS, amount_limbs, limbs_order_key, limbs_to_text
 from ledgerflow.operators.analytics import holder_legs
 from ledgerflow.operators.joins import join_small, materialize
 from ledgerflow.operators.scan import PART, in_order, max_before, next_after, running_sums
@@ -20,15 +20,22 @@ from ledgerflow.operators.scan import PART, in_order, max_before, next_after, ru
 HOLDING = ("contract_address", "holder")
 LOG_ORDER = ("block_number", "log_index", "id")
 _LIMB = range(LIMBS)
+# Totals can pass 78 digits, so their highest limb may fill a decimal.
+TOP_DIGITS = 38
+NOTHING = "0" * (TOP_DIGITS + LIMB_DIGITS * (LIMBS - 1))
 
 
 def _number(sums: list[Column]) -> Column:
-    """A signed limb sum as one value that compares as the number does."""
-    return F.struct(*[part.alias(f"d{k}") for k, part in enumerate(limbs_order_key(sums))])
+    """A limb sum as digits of one width, which compare as the number does; a negative sum gives 0."""
+    top, *rest = limbs_order_key(sums)
+    digits = [F.lpad(top.cast("string"), TOP_DIGITS, "0"), *[F.lpad(part.cast("string"), LIMB_DIGITS, "0") for part in rest]]
+    return F.when(top < 0, F.lit(NOTHING)).otherwise(F.concat(*digits))
 
 
 def _limbs(number: str) -> list[Column]:
-    return [F.col(f"{number}.d{k}") for k in reversed(_LIMB)]
+    """The limbs of such digits, least significant first."""
+    cuts = [(1, TOP_DIGITS), *[(TOP_DIGITS + LIMB_DIGITS * k + 1, LIMB_DIGITS) for k in range(LIMBS - 1)]]
+    return [F.substring(F.col(number), at, width).cast("decimal(38,0)") for at, width in reversed(cuts)]
 
 
 def _minus(a: str, b: str) -> list[Column]:
@@ -43,7 +50,8 @@ def _spending(transfers: DataFrame) -> DataFrame:
     sent amount that found nothing to spend, as two totals to subtract. With R received and S sent up to a
     row, the amount missing so far is the largest S - R up to it, or 0.
     """
-    moved = transfers.where((F.col("from_address") != F.col("to_address")) & (F.col("amount") != "0"))
+    # Amounts of 0 leave empty stretches. A filter on them here would be merged with the decoding of amounts.
+    moved = transfers.where(F.col("from_address") != F.col("to_address"))
     legs = F.array(
         F.struct(F.col("to_address").alias("holder"), F.lit(False).alias("sent")),
         F.struct(F.col("from_address").alias("holder"), F.lit(True).alias("sent")),
@@ -70,10 +78,9 @@ def _spending(transfers: DataFrame) -> DataFrame:
         *[(end - v).alias(f"start{k}") for k, (end, v) in enumerate(zip(ends, own))],
         *[end.alias(f"end{k}") for k, end in enumerate(ends)],
     )
-    zero = F.struct(*[nothing.alias(f"d{k}") for k in _LIMB])
     lacking = max_before(totals, HOLDING, "pos", "lack", "lacked", width=PART)
     # Written here, since the carries of all columns together are too much code for one stage.
-    missed = materialize(lacking.withColumns({"lacked": F.greatest("lacked", zero), "lack": F.greatest("lacked", "lack", zero)}))
+    missed = materialize(lacking.withColumns({"lacked": F.coalesce("lacked", F.lit(NOTHING)), "lack": F.greatest("lacked", "lack")}))
 
     def stretch(edge: str, skipped: str) -> Column:
         skips = [F.when(F.col("sent"), limb).otherwise(nothing) for limb in _limbs(skipped)]
