@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.llm.words import slices
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)>", re.S
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)", re.S
 )
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
@@ -27,7 +27,7 @@ HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:
 BLANK = " \t\n\f\r"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title".split())
-HIDDEN = frozenset("head script style template noscript title datalist iframe object svg audio video canvas select".split())
+HIDDEN = frozenset("head script style template noscript title datalist iframe object audio video canvas defs desc metadata symbol".split())
 # What a head can hold; any other start tag, and text that is not blank, ends an open head.
 IN_HEAD = frozenset("base head html link meta noframes noscript script style template title".split())
 # Blocks with a blank line around them, and blocks that only start a new line.
@@ -60,6 +60,8 @@ class Node:
     name: str
     hidden: bool = False
     start: int = 1
+    span: int = 1
+    selected: bool = False
     children: list[Node | str] = field(default_factory=list)
 
 
@@ -72,14 +74,15 @@ def _attributes(text: str) -> dict[str, str]:
 
 def _open(name: str, text: str) -> Node:
     node = Node(name, name in HIDDEN)
-    if "=" in text or "hidden" in text.lower() or name == "dialog":
+    if "=" in text or "hidden" in text.lower() or name in ("dialog", "option"):
         attrs = _attributes(text)
         hides = "hidden" in attrs or HIDING_STYLE.search(attrs.get("style", "")) is not None
         node.hidden |= hides or (name == "dialog" and "open" not in attrs)
         if name == "ol" and re.fullmatch(r"-?\d{1,9}", attrs.get("start", "")):
             node.start = int(attrs["start"])
-    elif name == "dialog":
-        node.hidden = True
+        if name in _CELLS and re.fullmatch(r"[1-9]\d{0,2}", attrs.get("colspan", "")):
+            node.span = int(attrs["colspan"])
+        node.selected = "selected" in attrs
     return node
 
 
@@ -130,7 +133,7 @@ def parse(html: str) -> Node:
         if m is None:
             break
         at = m.end()
-        if m["name"] is None:
+        if m["name"] is None or html[at - 1] != ">":  # a tag that the page ends in shows nothing
             continue
         name = m["name"].lower()
         if m["end"]:
@@ -166,9 +169,19 @@ class Page:
         self.breaks = 0
         self.gap = False
         self.fresh = True
+        self.marked = False
+
+    def mark(self, text: str, indent: str) -> None:
+        """A list mark; blocks that open next start on its line."""
+        self.write(text, indent)
+        self.gap = self.marked = True
+
+    def open_block(self, breaks: int) -> None:
+        if not self.marked:
+            self.line(breaks)
 
     def line(self, breaks: int) -> None:
-        self.breaks, self.gap = max(self.breaks, breaks), False
+        self.breaks, self.gap, self.marked = max(self.breaks, breaks), False, False
 
     def write(self, text: str, indent: str = "") -> None:
         if self.breaks:
@@ -180,7 +193,7 @@ class Page:
         if self.gap and not self.fresh:
             self.parts.append(" ")
         self.parts.append(text)
-        self.gap = self.fresh = False
+        self.gap = self.fresh = self.marked = False
 
     def words(self, text: str, indent: str) -> None:
         inner = " ".join(text.split())
@@ -209,16 +222,39 @@ def _table(node: Node, depth: int) -> list[str]:
     rows = []
     for kind, content in _rows(node):
         cells = [[c] for c in content if isinstance(c, Node) or c.strip()] if kind else [content]
-        rows.append((kind, [" ".join(render(c, depth + 1).split()) for c in cells if not (isinstance(c[0], Node) and c[0].hidden)]))
-    width: dict[int, int] = {}
-    for kind, cells in rows:
-        if kind:
-            for i, cell in enumerate(cells):
-                width[i] = min(MAX_COLUMN, max(width.get(i, 0), len(cell)))
-    lines = ["  ".join(c.ljust(width[i]) if kind else c for i, c in enumerate(cells)).rstrip() for kind, cells in rows]
+        shown = [c for c in cells if not (isinstance(c[0], Node) and c[0].hidden)]
+        spans = [c[0].span if kind and isinstance(c[0], Node) else 1 for c in shown]
+        rows.append((kind, [" ".join(render(c, depth + 1).split()) for c in shown], spans))
+    width: Counter[int] = Counter()
+    for kind, cells, spans in rows:
+        at = 0
+        for cell, span in zip(cells, spans, strict=True) if kind else ():
+            if span == 1:
+                width[at] = min(MAX_COLUMN, max(width[at], len(cell)))
+            at += span
+    lines = []
+    for kind, cells, spans in rows:
+        parts, at = [], 0
+        for cell, span in zip(cells, spans, strict=True):
+            # A cell across several columns also covers the gaps between them.
+            parts.append(cell.ljust(sum(width[i] for i in range(at, at + span)) + 2 * (span - 1)) if kind else cell)
+            at += span
+        lines.append("  ".join(parts).rstrip())
     return [line for line in lines if line]
 
 
+def _chosen(select: Node) -> list[Node | str]:
+    """What a closed choice field shows: the option selected last, or else the first."""
+    options, work = [], [select]
+    while work:
+        node = work.pop()
+        if node.name == "option":
+            options.append(node)
+        else:
+            work += [c for c in reversed(node.children) if isinstance(c, Node) and not c.hidden]
+    return [o for o in options if o.selected][-1:] or options[:1]
+
+
 def render(content: list[Node | str], depth: int = 0) -> str:
     """The visible text of some content, without recursion but for cells of tables."""
     page = Page()
@@ -241,6 +277,8 @@ def render(content: list[Node | str], depth: int = 0) -> str:
             continue
         elif item.name == "br":
             page.line(page.breaks + 1 if page.breaks < 2 else 2)
+        elif item.name == "select":
+            work += [(c, indent, exact, items) for c in reversed(_chosen(item))]
         elif item.name == "table" and depth < MAX_NESTING:
             page.line(2)
             for row in _table(item, depth):
@@ -250,7 +288,7 @@ def render(content: list[Node | str], depth: int = 0) -> str:
         else:
             breaks = (2 if items is None or item.name not in ("ul", "ol") else 1) if item.name in SPACED else int(item.name in BLOCK)
             if breaks:
-                page.line(breaks)
+                page.open_block(breaks)
                 work.append((breaks, "", False, None))
             inside = items
             if item.name in ("ul", "ol"):
@@ -259,8 +297,7 @@ def render(content: list[Node | str], depth: int = 0) -> str:
                 mark = "- "
                 if items and items[0] is not None:
                     mark, items[0] = f"{items[0]}. ", items[0] + 1
-                page.write(mark.rstrip(), indent)
-                page.gap = True
+                page.mark(mark.rstrip(), indent)
                 indent += "  "
             elif item.name in ("blockquote", "dd"):
                 indent += "  "
@@ -276,7 +313,7 @@ def visible_text(html: str | None) -> str:
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """One row per page: ``page_id`` and its visible ``text``. Other columns are ignored, repeated rows kept."""
+    """One row per page: ``page_id`` and its visible ``text``. Other columns are ignored, repeated rows kept, an empty table stays empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):

@@ -1,8 +1,8 @@
 """Line deduplication: drop lines that many documents share, keeping one copy of each.
 
 All of it is DataFrame work: normalised lines become hashes, the documents of
-each hash are counted, and every document is put together again from the lines
-that stay.
+each hash are counted, and every document is put together again by position from
+the lines that stay.
 """
 
 from __future__ import annotations
@@ -24,29 +24,23 @@ def _key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(BLANKS)), ascii_uppercase, ascii_lowercase)
 
 
-def shared_line_hashes(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_docs: int) -> DataFrame:
-    """The line hashes that each document must give up: columns ``_doc`` and ``_drop`` (array of hashes).
+def shared_line_places(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """Where each text must give up lines: columns ``id``, ``text_hash`` and ``places`` (positions from 0).
 
-    A line found in ``min_docs`` documents or more stays in the one with the
-    largest id. Two hashes together identify a line across the corpus; the first
-    is enough within one document.
+    ``docs`` has the columns ``id``, ``text_hash`` and ``lines``. A line found in
+    ``min_docs`` documents or more stays in the one with the largest id. Two
+    hashes together identify a line across the corpus.
     """
-    keys = F.array_distinct(
-        F.transform(
-            F.filter(F.transform(_lines(docs[text_col]), _key), lambda k: F.char_length(k) >= min_chars),
-            lambda k: F.struct(F.xxhash64(k).alias("a"), F.hash(k).alias("b")),
-        )
+    each = docs.select("id", "text_hash", F.posexplode(F.transform("lines", _key)).alias("place", "key"))
+    held = each.where(F.char_length("key") >= min_chars).select(
+        "id", "text_hash", "place", F.xxhash64("key").alias("a"), F.hash("key").alias("b")
     )
-    held = docs.select(docs[id_col].alias("_doc"), F.explode(keys).alias("_k")).select("_doc", "_k.a", "_k.b").distinct()
     shared = (
-        held.groupBy("a", "b").agg(F.count(F.lit(1)).alias("_n"), F.max("_doc").alias("_keep")).where(F.col("_n") >= min_docs)
-    )
-    return (
-        held.join(shared, ["a", "b"])
-        .where(~F.col("_doc").eqNullSafe(F.col("_keep")))
-        .groupBy("_doc")
-        .agg(F.collect_list("a").alias("_drop"))
+        held.select("id", "a", "b").distinct()
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("holders"), F.max("id").alias("keeper")).where(F.col("holders") >= min_docs)
     )
+    dropped = held.join(shared, ["a", "b"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
+    return dropped.groupBy("id", "text_hash").agg(F.collect_set("place").alias("places"))
 
 
 def drop_shared_lines(
@@ -61,24 +55,24 @@ def drop_shared_lines(
 
     A null text counts as one empty line and comes back empty. Rows that repeat
     an id are one document for the count and are all rewritten. Lines shorter
-    than ``min_chars`` once normalised always stay. A column already named as
-    ``report`` is replaced.
+    than ``min_chars`` once normalised always stay. An empty table gives an empty
+    result. Other columns may have any name; one named as ``report`` is replaced.
     """
     columns = [c for c in docs.columns if c != report]
-    drops = shared_line_hashes(docs, id_col, text_col, min_chars, min_docs)
-    joined = docs.select(*columns, _lines(F.col(text_col)).alias("_lines")).join(
-        drops, F.col(id_col).eqNullSafe(F.col("_doc")), "left"
-    )
-    stays = F.filter(
-        F.col("_lines"),
-        lambda line: (F.char_length(_key(line)) < min_chars) | ~F.array_contains(F.col("_drop"), F.xxhash64(_key(line))),
+    # The row travels as one struct, so that its names cannot meet those used here.
+    rows = docs.select(
+        F.struct(*columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), _lines(F.col(text_col)).alias("lines")
     )
-    kept = joined.withColumn("_kept", F.when(F.col("_drop").isNull(), F.col("_lines")).otherwise(stays))
+    places = shared_line_places(rows, min_chars, min_docs).select(F.struct("id", "text_hash").alias("of"), "places")
+    joined = rows.join(places, F.struct("id", "text_hash").eqNullSafe(F.col("of")), "left")
+    every = F.sequence(F.lit(0), F.size("lines") - 1)
+    stays = F.transform(F.array_except(every, F.col("places")), lambda place: F.get("lines", place))
+    kept = joined.select("row", "lines", F.when(F.col("places").isNull(), F.col("lines")).otherwise(stays).alias("kept"))
     return kept.select(
-        *(F.array_join("_kept", "\n").alias(c) if c == text_col else F.col(c) for c in columns),
+        *(F.array_join("kept", "\n").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns),
         F.struct(
-            F.size("_lines").cast("long").alias("n_lines"),
-            (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"),
+            F.size("lines").cast("long").alias("n_lines"),
+            (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
         ).alias(report),
     )
 

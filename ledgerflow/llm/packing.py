@@ -49,6 +49,17 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def exchanges(lengths: np.ndarray, own: list[int]) -> dict[int, tuple[int, ...]]:
+    """Every length that one or two items of a bin make up, with items that do; single items come first."""
+    alike: dict[int, list[int]] = {}
+    for i in own:
+        alike.setdefault(int(lengths[i]), []).append(i)
+    found: dict[int, tuple[int, ...]] = {size: (items[0],) for size, items in alike.items()}
+    for i, j in combinations([i for items in alike.values() for i in items[:2]], 2):
+        found.setdefault(int(lengths[i] + lengths[j]), (i, j))
+    return found
+
+
 def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Empty underfull bins by exchanges that raise the sum of squared fills."""
     bins = bins.copy()
@@ -64,8 +75,7 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
         others = np.flatnonzero((fill[bins] < capacity) & (bins != source))
         moved = False
         own = np.flatnonzero(bins == source).tolist()
-        for taken in [*((i,) for i in own), *combinations(own[:64], 2)]:
-            size = int(lengths[list(taken)].sum())
+        for size, taken in exchanges(lengths, own).items():
             room = capacity - fill
             targets = np.flatnonzero((room >= size) & (fill >= fill[source]) & (fill > 0) & (np.arange(len(fill)) != source))
             if len(targets):  # a plain move, into the fullest bin with room

@@ -205,17 +205,21 @@ def drop_repeated_passages(
     The words that stay are joined by single spaces; a text that loses nothing and
     a null text are returned as they are. Windows are judged on the input: every
     copy of a passage goes, also within one document. Repeated rows are copies of each
-    other. A column already named as ``report`` is replaced.
+    other. An empty table gives an empty result. Other columns may have any name; one
+    named as ``report`` is replaced.
     """
     bound_batches(docs.sparkSession)
-    columns = [c for c in docs.columns if c != report]
-    keyed = docs.select(*columns, F.xxhash64(text_col).alias("_text"))
-    found = repeated_windows(keyed.select("_text", F.col(text_col).alias("text")), window)
+    names = [c for c in docs.columns if c != report]
+    # Numbered names cannot meet those used here.
+    columns = [f"c{i}" for i in range(len(names))]
+    text = columns[names.index(text_col)]
+    keyed = docs.select(*names).toDF(*columns).withColumn("_text", F.xxhash64(text))
+    found = repeated_windows(keyed.select("_text", F.col(text).alias("text")), window)
     joined = keyed.join(found, "_text", "left").select(*columns, "_starts", F.coalesce("_copied", F.lit(False)).alias("_copied"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
-            words = words_of(batch.column(text_col))
+        for batch in slices(batches, text):
+            words = words_of(batch.column(text))
             starts = batch.column("_starts")
             of = np.repeat(np.arange(batch.num_rows), starts.value_lengths().fill_null(0).to_numpy())
             gone = covered(words.first[of] + starts.flatten().to_numpy(), window, len(words.hashes))
@@ -223,7 +227,7 @@ def drop_repeated_passages(
             gone |= np.repeat(copied, words.counts)
             total = np.concatenate(([0], np.cumsum(gone)))
             removed = total[words.first[1:]] - total[words.first[:-1]]
-            texts = batch.column(text_col).to_pylist()
+            texts = batch.column(text).to_pylist()
             data = words.data.tobytes() if removed.any() else b""
             for i in np.flatnonzero(removed).tolist():
                 own = np.arange(words.first[i], words.first[i + 1])
@@ -231,11 +235,11 @@ def drop_repeated_passages(
                 spans = zip(words.start[own].tolist(), words.end[own].tolist(), strict=True)
                 texts[i] = b" ".join([data[a:b] for a, b in spans]).decode()
             made = pa.StructArray.from_arrays([pa.array(words.counts), pa.array(removed)], ["n_words", "n_removed"])
-            kept = [pa.array(texts, pa.string()) if c == text_col else batch.column(c) for c in columns]
-            yield pa.RecordBatch.from_arrays([*kept, made], [*columns, report])
+            kept = [pa.array(texts, pa.string()) if c == text else batch.column(c) for c in columns]
+            yield pa.RecordBatch.from_arrays([*kept, made], [*columns, "report"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("_starts", "_copied"))
-    return joined.mapInArrow(cut, f"{kinds}, `{report}` struct<n_words: long, n_removed: long>")
+    return joined.mapInArrow(cut, f"{kinds}, report struct<n_words: long, n_removed: long>").toDF(*names, report)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,6 +207,43 @@ def test_a_head_left_open_ends_where_content_begins():
     assert html.visible_text(start + "<script>x</script>") == ""
 
 
+def test_layout_of_lists_tables_and_fields():
+    for page, text in {
+        "<ul><li><p>one</p></li><li><div><p>two</p></div></li><li></li><li>three</ul>": "- one\n\n- two\n\n-\n- three",
+        "<table><tr><td>a<td>b<td>c<tr><td colspan=2>wide<td>d<tr><td>long cell<td>e<td>f</table>": "a          b  c\nwide          d\nlong cell  e  f",
+        "Size <select><option>S<optgroup><option selected>M</optgroup><option>L</select> only": "Size M only",
+        "<select><option>S<option>L</select>": "S",
+        "<svg><title>no</title><defs><text>no</text></defs><text>Label</text></svg>": "Label",
+        "shown <a href='x": "shown",
+        "1 < 2 <!-- no": "1 < 2",
+    }.items():
+        assert html.visible_text(page) == text
+
+
+def test_long_odd_texts_take_linear_time(spark):
+    # Made-up worst cases: tags that never close, and texts of many lines that all repeat.
+    assert html.visible_text("x" + "<a " * 300_000) == "x"
+    text = "\n".join(f"a line that is repeated, number {i}" for i in range(100_000))
+    found = lines.drop_shared_lines(spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.select("doc_id", "line_report.n_dropped").collect()) == [(0, 100_000), (1, 100_000), (2, 0)]
+
+
+def test_other_columns_may_have_any_name(spark):
+    names = ["_doc", "_drop", "_lines", "_kept", "_text", "_starts", "_copied", "id", "lines", "row", "places", "text_hash", "a", "b", "c0", "report"]
+    row = (1, "some words", *range(len(names)))
+    table = spark.createDataFrame([row, row], ["doc_id", "text", *names])
+    for operator in (lines.drop_shared_lines, passages.drop_repeated_passages):
+        found = operator(table)
+        assert found.columns[:-1] == table.columns and [tuple(r)[:-1] for r in found.collect()] == [row, row]
+
+
+def test_every_pair_of_a_bin_can_be_exchanged():
+    lengths = np.array([1] * 100 + [7, 7, 9])
+    found = packing.exchanges(lengths, list(range(103)))
+    assert set(found) == {1, 7, 9, 2, 8, 10, 14, 16}
+    assert all(lengths[list(items)].sum() == size and len(set(items)) == len(items) for size, items in found.items())
+
+
 def test_held_out_languages(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     out = language.document_languages(spark, small_dir).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
