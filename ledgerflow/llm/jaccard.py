@@ -5,8 +5,9 @@ distance from any third one. Unrelated documents all lie at distance one, though
 and no pivot tells them apart. The join therefore works on two levels:
 
 1. Blocks. The universe of n-grams is cut into a few more parts than two linked
-   sets can differ in, so linked sets agree on at least one part in full. Sets that
-   agree on a part share a block; everything else is too far away to link.
+   sets can differ in, so linked sets agree on several parts in full. Sets that
+   agree on as many share a block; everything else is too far away to link. One
+   passage in common is seldom enough, so blocks stay small however many there are.
 2. Regions. In a block, pivots create Voronoi regions. A document within twice the
    linking distance of the border joins the neighbouring region too (the triangle
    inequality allows no more), and regions are split again until they are small
@@ -23,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerflow.llm.storage import bound_batches, stored
 from ledgerflow.llm.words import mix, release_memory, slices, window_hashes, window_starts, words_of
@@ -30,6 +32,8 @@ from ledgerflow.operators.graph import connected_components
 
 # Ratio between the bounds of neighbouring size classes.
 CLASS_RATIO = 1.3
+# A part that more sets than this agree on is common: its sets are not paired up.
+FEW_SETS = 16
 # Regions up to this many sets are joined directly; larger ones are split around so many pivots.
 REGION_SETS = 128
 PIVOTS = 8
@@ -78,6 +82,9 @@ class SizeClasses:
         differ = top * (100 - percent) // percent
         self.spare = differ // 5 + (differ > 0)
         self.parts = differ + 1 + self.spare
+        # Of the spare parts, so many are left out by each set; linked sets agree on more than ``agree`` of the others.
+        self.small = (2 * self.spare + 1) // 3
+        self.agree = self.spare - self.small
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.low, sizes, side="right") - 1
@@ -87,8 +94,9 @@ def part_signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
     """Signatures of the parts of each set: (index of the set, signature).
 
     Linked sets have ``spare + 1`` equal parts or more. Each set leaves out its
-    smallest parts, ``spare`` at most, which say little; one equal part at least
-    is then in both.
+    ``small`` smallest parts, which say little. Equal parts come in the same order in
+    both, so more than ``agree`` equal ones are left. The lowest byte of a signature is
+    the size class.
     """
     sizes = np.diff(bounds)
     if not len(grams):
@@ -111,18 +119,69 @@ def part_signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tupl
         count = np.bincount(cell, minlength=int(parts.sum()))
         total = _sums(mix(gram[order]), np.concatenate(([0], np.cumsum(count))))
         owner = np.repeat(np.arange(len(sets)), parts)
-        kept = np.ones(len(owner), dtype=bool)
-        spare = classes.spare[size_class]
-        for small in range(3):  # leave out parts of up to ``small`` elements while they are few enough
-            few = np.bincount(owner[count <= small], minlength=len(sets)) <= spare
-            kept &= ~((count <= small) & few[owner])
+        rank = np.empty(len(owner), dtype=np.int64)
+        rank[np.lexsort((total, count, owner))] = np.arange(len(owner)) - np.repeat(offset, parts)
+        kept = rank >= np.repeat(classes.small[size_class], parts)
         which = (np.arange(len(owner)) - np.repeat(offset, parts)).astype(np.uint64)
         place = np.repeat(size_class, parts).astype(np.uint64) * np.uint64(1 << 40) + which
         out_set.append(sets[owner[kept]])
-        out_signature.append(mix(total[kept] ^ mix(place[kept])))
+        signature = mix(total[kept] ^ mix(place[kept])) & ~np.uint64(255)
+        out_signature.append(signature | np.repeat(size_class, parts)[kept].astype(np.uint64))
     return np.concatenate(out_set), np.concatenate(out_signature)
 
 
+def sharing_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Which sets agree on a part, from rows (part, node) sorted by both: (src, dst, part, spare).
+
+    The sets of a part are paired up where they are few. Of a common part, each set makes
+    a row without ``dst``. Linked sets make more than ``spare`` rows as a pair, or agree on
+    more than ``spare`` common parts.
+    """
+    agree = SizeClasses(percent, 1 << 40).agree
+    held, told = np.zeros((2, 0), dtype=np.int64), 0  # the last part's rows, and how many of them are told already
+
+    def found(rows: np.ndarray, told: int) -> pa.RecordBatch:
+        part, node = rows
+        first = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        size = np.diff(np.append(first, len(part)))
+        common = np.repeat(size > FEW_SETS, size)
+        one = [np.flatnonzero(common[told:]) + told]
+        two = []
+        for step in range(1, min(FEW_SETS, len(part))):
+            near = np.flatnonzero((part[step:] == part[:-step]) & ~common[step:])
+            one.append(near)
+            two.append(near + step)
+        pairs = np.concatenate(two) if two else np.zeros(0, dtype=np.int64)
+        one, alone = np.concatenate(one), len(one[0])
+        without = np.arange(len(one)) < alone
+        least = agree[part[one] & 255]
+        columns = [
+            pa.array(node[one]),
+            pa.array(np.concatenate((np.zeros(alone, dtype=np.int64), node[pairs])), mask=without),
+            pa.array(part[one], mask=~without),
+            pa.array(np.where(without, least - least // 2, least // 2)),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["src", "dst", "part", "spare"])
+
+    for batch in batches:
+        rows = np.concatenate((held, np.stack([batch.column(c).to_numpy() for c in ("part", "node")])), axis=1)
+        new = np.ones(rows.shape[1], dtype=bool)
+        new[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+        rows = rows[:, new]
+        if not rows.shape[1]:
+            continue
+        last = int(np.searchsorted(rows[0], rows[0, -1]))
+        if rows.shape[1] - last > FEW_SETS:  # common for certain, so its rows need not wait for the rest
+            yield found(rows, told)
+            held, told = rows[:, -FEW_SETS - 1 :], FEW_SETS + 1
+        else:
+            if last:
+                yield found(rows[:, :last], told)
+            held, told = rows[:, last:], 0
+    if held.shape[1] > told:
+        yield found(held, told)
+
+
 class Region:
     """Sets of one block, with the steps of the metric join."""
 
@@ -258,20 +317,8 @@ def numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
-def components(source: DataFrame, words: int, percent: int) -> DataFrame:
-    """For rows (row, doc_id, text) with a ``row`` of their own: ``row``, ``doc_id``, ``n_shingles``, ``component`` and ``component_id``.
-
-    ``component`` is the same for rows that links connect; ``component_id`` is the
-    smallest id among them, null if none has one.
-    """
-    bound_batches(source.sparkSession)
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            grams, bounds = shingle_sets(batch.column("text"), words)
-            a, b = (_sums(mix(grams + np.uint64(salt)), bounds).view(np.int64) for salt in (1, 2))
-            columns = [batch.column("row"), batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(a), pa.array(b)]
-            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_shingles", "a", "b"])
+def agreeing_sets(source: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (src, dst) of sets that connect all linked ones, and few others; a set is named by a hash of its n-grams."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -283,7 +330,7 @@ def components(source: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["part", "node"])
 
     def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Neighbours in the sorted list of each part's sets: enough to connect them all."""
+        """Neighbours in the sorted list of each common part's sets: enough to connect them all."""
         last = np.zeros((2, 0), dtype=np.int64)
         for batch in batches:
             rows = np.concatenate((last, np.stack([batch.column(c).to_numpy() for c in ("part", "node")])), axis=1)
@@ -292,6 +339,35 @@ def components(source: DataFrame, words: int, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["src", "dst"])
             last = rows[:, -1:]
 
+    signatures = source.mapInArrow(parts, "part long, node long")
+    sharing = stored(
+        signatures.repartition("part").sortWithinPartitions("part", "node").mapInArrow(
+            lambda batches: sharing_sets(batches, percent), "src long, dst long, part long, spare long"
+        )
+    )
+    agreeing = sharing.where("dst IS NOT NULL").groupBy("src", "dst", "spare").count().where("count > spare").select("src", "dst")
+    # Linked sets that agree on common parts still do when each set leaves out its first ``spare`` ones.
+    place = F.row_number().over(Window.partitionBy("src", "spare").orderBy("part"))
+    common = sharing.where("dst IS NULL").withColumn("place", place).where("place > spare").select("part", F.col("src").alias("node"))
+    chained = common.repartition("part").sortWithinPartitions("part", "node").mapInArrow(chains, "src long, dst long")
+    return agreeing.unionByName(chained).distinct()
+
+
+def components(source: DataFrame, words: int, percent: int) -> DataFrame:
+    """For rows (row, doc_id, text) with a ``row`` of their own: ``row``, ``doc_id``, ``n_shingles``, ``component`` and ``component_id``.
+
+    ``component`` is the same for rows that links connect; ``component_id`` is the
+    smallest id among them, null if none has one.
+    """
+    bound_batches(source.sparkSession)
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            grams, bounds = shingle_sets(batch.column("text"), words)
+            a, b = (_sums(mix(grams + np.uint64(salt)), bounds).view(np.int64) for salt in (1, 2))
+            columns = [batch.column("row"), batch.column("doc_id"), pa.array(np.diff(bounds)), pa.array(a), pa.array(b)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_shingles", "a", "b"])
+
     def regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, grams, bounds in sets_by_block(batches, words):
             region = Region(grams, bounds, percent)
@@ -306,9 +382,7 @@ def components(source: DataFrame, words: int, percent: int) -> DataFrame:
 
     members = stored(source.mapInArrow(sets, "row long, doc_id long, n_shingles long, a long, b long"))
     classes = members.where("n_shingles > 0").groupBy("a", "b").agg(F.min("row").alias("row"), F.min("doc_id").alias("first"))
-    signatures = source.mapInArrow(parts, "part long, node long")
-    sharing = signatures.repartition("part").sortWithinPartitions("part", "node").mapInArrow(chains, "src long, dst long")
-    pairs = stored(sharing.distinct())  # read more than once below
+    pairs = stored(agreeing_sets(source, words, percent))  # read more than once below
     blocks = connected_components(pairs).select(F.col("vertex").alias("a"), F.col("component").alias("block"))
     chosen = classes.join(blocks, "a").select(
         "row",

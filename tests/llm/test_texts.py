@@ -15,6 +15,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from ledgerflow.llm import bpe, html, jaccard, language, lines, packing, passages, repetition
+from ledgerflow.operators.graph import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -135,6 +136,18 @@ def test_one_row_of_each_group_survives_both_steps(spark):
     assert by_text(passages.drop_repeated_passages(once)) == left
 
 
+def test_passages_in_common_do_not_gather_unrelated_documents(spark):
+    # Invented texts: each document shares a quarter of its words with the next one, and every tenth is a near-copy.
+    rng = random.Random(4)
+    passage = [[f"w{rng.randrange(10**6)}" for _ in range(60)] for _ in range(401)]
+    texts = [passage[i] + [f"w{rng.randrange(10**6)}" for _ in range(120)] + passage[i + 1] for i in range(400)]
+    texts += [[*text, "end"] for text in texts[::10]] + [[*texts[0], f"end{i}"] for i in range(40)]
+    source = spark.createDataFrame([(i, i, " ".join(text)) for i, text in enumerate(texts)], "row long, doc_id long, text string")
+    sizes = connected_components(jaccard.agreeing_sets(source, 5, 80)).groupBy("component").count()
+    *others, largest = sorted(r["count"] for r in sizes.collect())
+    assert largest == 42 and len(others) >= 39 and max(others) <= 4
+
+
 def test_large_regions_split_exactly():
     rng, sets = np.random.default_rng(3), []
     for c in range(12):
