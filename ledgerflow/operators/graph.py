@@ -106,37 +106,33 @@ def pagerank(
     by vertices without out-edges. Stops when the total absolute change is
     below ``tolerance``. Columns: ``vertex``, ``rank``.
     """
-    out_weight = weighted.groupBy("src").agg(F.sum("w").alias("_W"))
-    edges = _cut(weighted.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("share")))
-    vertices = weighted.select(F.col("src").alias("vertex")).unionByName(weighted.select(F.col("dst").alias("vertex"))).distinct()
-    n = vertices.count()
-    has_out = out_weight.select(F.col("src").alias("vertex"), F.lit(True).alias("has_out"))
-    ranks = _cut(
-        vertices.join(has_out, "vertex", "left").select(
-            "vertex", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
-        )
-    )
-    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    # Rounds carry numbers instead of names, and the weights as they are: both take a fraction of the room.
+    ends = weighted.select(F.col("src").alias("vertex"), "w").unionByName(weighted.select(F.col("dst").alias("vertex"), F.lit(None).alias("w")))
+    names = _cut(ends.groupBy("vertex").agg(F.sum("w").alias("out")).withColumn("v", F.monotonically_increasing_id()))
+    n = names.count()
+    source, target = (names.select(F.col("vertex").alias(end), F.col("v").alias(f"{end}_v")) for end in ("src", "dst"))
+    edges = _cut(weighted.join(source, "src").join(target, "dst").select(F.col("src_v").alias("src"), F.col("dst_v").alias("dst"), "w"))
+    ranks = names.select("v", "out", F.lit(1.0 / n).alias("rank"))
+    dangling = ranks.where("out IS NULL").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_rounds):
         base = (1.0 - damping) / n + damping * dangling / n
-        incoming = edges.join(ranks.select(F.col("vertex").alias("src"), "rank"), "src").groupBy(
-            F.col("dst").alias("vertex")
-        ).agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
+        given = ranks.where("out IS NOT NULL").select(F.col("v").alias("src"), (F.col("rank") / F.col("out")).alias("given"))
+        incoming = edges.join(given, "src").groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("given") * F.col("w")).alias("_in"))
         new_rank = F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))
         nxt = _cut(
-            ranks.join(incoming, "vertex", "left").select(
-                "vertex", "has_out", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_delta")
+            ranks.join(incoming, "v", "left").select(
+                "v", "out", new_rank.alias("rank"), F.abs(new_rank - F.col("rank")).alias("_delta")
             )
         )
         # One pass gives both the change and the next round's dangling mass.
         stats = nxt.agg(
             F.sum("_delta").alias("delta"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("dangling"),
+            F.coalesce(F.sum(F.when(F.col("out").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).first()
         ranks = nxt.drop("_delta")
         dangling = stats["dangling"]
         if stats["delta"] < tolerance:
-            return ranks.select("vertex", "rank")
+            return names.select("vertex", "v").join(ranks, "v").select("vertex", "rank")
     raise RuntimeError("pagerank did not converge")
 
 

@@ -86,6 +86,13 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - rank[idx[v]]) < 1e-9
 
 
+def test_pagerank_rounds_carry_no_names(spark, monkeypatch):
+    kept, cut = [], G._cut
+    monkeypatch.setattr(G, "_cut", lambda df: kept.append(df.dtypes) or cut(df))
+    G.pagerank(spark.createDataFrame([("a", "b", 1.0), ("b", "a", 2.0), ("b", "c", 1.0)], "src string, dst string, w double"))
+    assert len(kept) > 3 and sum("string" in dict(columns).values() for columns in kept) == 1
+
+
 def test_graph_jobs_on_real_transfers(spark, data_root):
     import os
 
