@@ -89,6 +89,19 @@ def recover_wrapped_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- chain reorganisations
 
 
+def in_doubt(stored: DataFrame, valid: DataFrame) -> DataFrame:
+    """Keys of stored logs that a reorganisation may have touched; all others are right as they are.
+
+    A log is right if no message retracts it and its first or last block is the stored one.
+    """
+    told = valid.groupBy(*LOG_KEY).agg(
+        F.min("block_number").alias("low"), F.max("block_number").alias("high"),
+        F.coalesce(F.bool_or("removed_flag"), F.lit(False)).alias("retracted"),
+    )
+    settled = ~F.col("retracted") & F.coalesce(F.col("block_number").isin(F.col("low"), F.col("high")), F.lit(False))
+    return stored.select(*LOG_KEY, "block_number").join(told, list(LOG_KEY)).where(~settled).select(*LOG_KEY).distinct()
+
+
 def repair_reorgs(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """``stored`` without retracted logs, and with re-included ones in their new block.
 
@@ -99,6 +112,8 @@ def repair_reorgs(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """
     fields = [c for c in STORED_FIELDS if c not in LOG_KEY]
     valid = valid_messages(normalized_messages(messages, more=["blockHash"]))
+    # Whole messages are moved for the logs in doubt only.
+    valid = valid.join(materialize(in_doubt(stored, valid)), list(LOG_KEY), "left_semi")
     # Copies first shrink to one row per log and block, so a log sent very often is no large group.
     blocks = valid.groupBy(*LOG_KEY, "blockHash", "block_number").agg(
         F.bool_or("removed_flag").alias("removed"), F.min(F.struct(*ARRIVAL_ORDER, *fields)).alias("first")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import random
 
-from ledgerflow.plans.repair import recover_wrapped_logs, repair_reorgs
+from ledgerflow.plans.repair import in_doubt, recover_wrapped_logs, repair_reorgs
 from ledgerflow.plans.store import work_dir
+from ledgerflow.plans.topic import normalized_messages, valid_messages
 from tests.helpers import MESSAGE_SCHEMA, RAW_SCHEMA, addr, log, message_rows, raw_row
 
 
@@ -74,3 +75,10 @@ def test_reorganisations_as_told_by_the_messages_in_any_order(spark):
         fixed = repair_reorgs(table, spark.createDataFrame(order, MESSAGE_SCHEMA)).collect()
         assert {r.transaction_hash: (r.block_number, r.raw_data) for r in fixed} == want
     assert 0 < len(want) < 60 and {r.id for r in fixed} <= set(range(60))
+
+
+def test_only_logs_touched_by_a_reorganisation_are_in_doubt(spark):
+    table = spark.createDataFrame([raw_row(i, addr(1), 5, tx(i), 0, addr(1), addr(2), 5) for i in range(5)], RAW_SCHEMA)
+    payloads = [log(tx=tx(0), block=5), log(tx=tx(1), block=5), log(tx=tx(1), block=6), log(tx=tx(2), block=5, removed=True), log(tx=tx(3), block=7)]
+    messages = valid_messages(normalized_messages(spark.createDataFrame(message_rows(payloads), MESSAGE_SCHEMA), more=["blockHash"]))
+    assert {r.transaction_hash for r in in_doubt(table, messages).collect()} == {tx(2), tx(3)}
