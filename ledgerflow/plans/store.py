@@ -223,8 +223,13 @@ class LogStore:
         wanted = max(1, -(-rows // rows_per_file))
         if files > wanted:
             path = self._new_folder("rows")
-            merged = _rows_of(spark, small).repartitionByRange(wanted, "block_number", "transaction_hash", "log_index")
-            merged.sortWithinPartitions("block_number").write.parquet(path)
+            # Ranges are drawn from a first pass over the rows; the small files are opened in that one only.
+            merging = _rows_of(spark, small).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                merged = merging.repartitionByRange(wanted, "block_number", "transaction_hash", "log_index")
+                merged.sortWithinPartitions("block_number").write.parquet(path)
+            finally:
+                merging.unpersist()
             entry = {"path": path, "rows": rows, "files": len(spark.read.parquet(path).inputFiles())}
             entry = self._write_index(spark, entry, keys_per_bucket)
             gone = {f["path"] for f in small}
